@@ -1,4 +1,8 @@
-"""Calendar keys, shifts and durations as Column expressions."""
+"""Calendar keys, shifts and durations.
+
+Arguments are column names or SQL text; ``*_sql`` functions return SQL
+text and the others a Column.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plantline.functions.sqltext import sql
+
 # Day shift covers minutes of the day [07:30, 16:30); everything else,
 # including both handover gaps, counts as the night shift.
 DAY_SHIFT_START_MIN = 7 * 60 + 30
@@ -15,62 +21,67 @@ DAY_SHIFT_ID = 1
 NIGHT_SHIFT_ID = 2
 
 MICROS_PER_MINUTE = 60_000_000
+EPOCH_SQL = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def _c(col) -> Column:
-    return F.col(col) if isinstance(col, str) else col
+def date_key_sql(ts) -> str:
+    t = sql(ts)
+    return f"CAST(year({t}) * 10000 + month({t}) * 100 + day({t}) AS INT)"
 
 
 def date_key(ts) -> Column:
     """``yyyymmdd`` of a date or timestamp as an int, NULL for NULL."""
-    ts = _c(ts)
-    return (F.year(ts) * 10000 + F.month(ts) * 100 + F.dayofmonth(ts)).cast("int")
+    return F.expr(date_key_sql(ts))
 
 
 def key_date(date_id) -> Column:
     """The calendar date of a ``yyyymmdd`` key."""
-    return F.to_date(_c(date_id).cast("string"), "yyyyMMdd")
+    return F.expr(f"to_date(CAST({sql(date_id)} AS STRING), 'yyyyMMdd')")
+
+
+def shift_id_sql(ts) -> str:
+    t = sql(ts)
+    m = f"(hour({t}) * 60 + minute({t}))"
+    return (f"CAST(CASE WHEN {t} IS NULL THEN NULL WHEN {m} >= {DAY_SHIFT_START_MIN} AND {m} < {DAY_SHIFT_END_MIN}"
+            f" THEN {DAY_SHIFT_ID} ELSE {NIGHT_SHIFT_ID} END AS BIGINT)")
 
 
 def shift_id(ts) -> Column:
     """1 for the day shift, 2 for the night shift, NULL for a NULL time."""
-    ts = _c(ts)
-    minute_of_day = F.hour(ts) * 60 + F.minute(ts)
-    return (
-        F.when(ts.isNull(), F.lit(None))
-        .when((minute_of_day >= DAY_SHIFT_START_MIN) & (minute_of_day < DAY_SHIFT_END_MIN), F.lit(DAY_SHIFT_ID))
-        .otherwise(F.lit(NIGHT_SHIFT_ID))
-        .cast("bigint")
-    )
+    return F.expr(shift_id_sql(ts))
+
+
+def micros_between_sql(start, end) -> str:
+    return f"timestampdiff(MICROSECOND, {sql(start)}, {sql(end)})"
 
 
 def micros_between(start, end) -> Column:
     """Exact ``end - start`` in microseconds."""
-    return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+    return F.expr(micros_between_sql(start, end))
 
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def epoch_micros_sql(ts) -> str:
+    return f"timestampdiff(MICROSECOND, {EPOCH_SQL}, {sql(ts)})"
 
 
 def epoch_micros(ts) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", EPOCH, _c(ts))
+    return F.expr(epoch_micros_sql(ts))
 
 
-def micros_to_ts(micros) -> Column:
-    """Zone-less timestamp from microseconds since 1970-01-01."""
-    return F.timestamp_add("MICROSECOND", _c(micros), EPOCH)
+def micros_to_ts_sql(micros) -> str:
+    return f"timestampadd(MICROSECOND, {sql(micros)}, {EPOCH_SQL})"
 
 
-def seconds_between_truncated(start, end) -> Column:
-    """Whole seconds between two times after truncating each to the second."""
-    from plantline.functions.numeric import int_div
-    one_s = F.lit(1_000_000)
-    return int_div(epoch_micros(end), one_s) - int_div(epoch_micros(start), one_s)
+def add_micros_sql(ts, micros) -> str:
+    return f"timestampadd(MICROSECOND, {sql(micros)}, {sql(ts)})"
 
 
-def add_micros(ts, micros) -> Column:
-    return F.timestamp_add("MICROSECOND", _c(micros), _c(ts))
+def seconds_between_truncated_sql(start, end) -> str:
+    """Whole seconds between two times after truncating each to the second."""
+    def floor_s(t):
+        return f"CAST(floor(CAST({epoch_micros_sql(t)} AS DECIMAL(20,0)) / 1000000) AS BIGINT)"
+    return f"({floor_s(end)} - {floor_s(start)})"
 
 
 def period_start(period: str | None, as_of: str | dt.date | None) -> int | None:

@@ -5,6 +5,10 @@ quantities). Rounding them through a double, or through a decimal division
 that is itself rounded, can land on the wrong side of a half, so they are
 rounded in integer arithmetic on 38-digit decimals, which also keeps large
 products (microseconds times quantities) from overflowing a long.
+
+Arguments are column names or SQL text; each function returns SQL text
+(``*_sql``) or a Column. Inputs are repeated a few times inside the
+expression, so pass column references rather than large expressions.
 """
 
 from __future__ import annotations
@@ -12,39 +16,43 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_D = "decimal(38,0)"
-
+from plantline.functions.sqltext import sql
 
-def _c(col) -> Column:
-    return F.col(col) if isinstance(col, str) else col
+_D = "DECIMAL(38,0)"
 
 
-def _floor_div(a: Column, b: Column) -> Column:
-    """Exact floor of ``a / b`` on whole decimals; NULL when ``b`` is 0."""
-    a, b = a.cast(_D), F.nullif(b.cast(_D), F.lit(0).cast(_D))
-    return ((a - F.pmod(a, b)) / b).cast(_D)
+def floor_div_sql(a, b) -> str:
+    """Exact floor of ``a / b`` on whole numbers; NULL when ``b`` is 0."""
+    a, b = f"CAST({sql(a)} AS {_D})", f"NULLIF(CAST({sql(b)} AS {_D}), 0)"
+    return f"CAST((({a}) - pmod({a}, {b})) / {b} AS {_D})"
 
 
 def int_div(a, b) -> Column:
-    """Floor of ``a / b`` for integer ``a`` and positive integer ``b``, as a long."""
-    return _floor_div(_c(a), _c(b)).cast("long")
+    """Floor of ``a / b`` for whole ``a`` and positive whole ``b``, as a long."""
+    return F.expr(f"CAST({floor_div_sql(a, b)} AS BIGINT)")
+
+
+def round_half_away_sql(num, den, scale: int, precision: int) -> str:
+    n, d = f"CAST({sql(num)} AS {_D})", f"CAST({sql(den)} AS {_D})"
+    units = floor_div_sql(f"abs({n}) * {2 * 10 ** scale} + {d}", f"{d} * 2")
+    return (f"CAST(CASE WHEN {n} < 0 THEN -1 ELSE 1 END * {units} / CAST({10 ** scale} AS {_D})"
+            f" AS DECIMAL({precision},{scale}))")
 
 
 def round_ratio_half_away(num, den, scale: int, precision: int) -> Column:
     """``num / den`` rounded half away from zero to ``scale`` decimals.
 
-    ``num`` and ``den`` are integer columns and ``den`` is positive. The
-    result is ``decimal(precision, scale)``; NULL when either side is NULL
-    or ``den`` is 0.
+    ``den`` is positive; the result is ``decimal(precision, scale)``, NULL
+    when either side is NULL or ``den`` is 0.
     """
-    num, den = _c(num).cast(_D), _c(den).cast(_D)
-    units = _floor_div(F.abs(num) * F.lit(2 * 10 ** scale).cast(_D) + den, den * F.lit(2).cast(_D))
-    signed = F.when(num < 0, -units).otherwise(units)
-    value = signed / F.lit(10 ** scale).cast(_D)
-    return value.cast(f"decimal({precision},{scale})")
+    return F.expr(round_half_away_sql(num, den, scale, precision))
+
+
+def round_half_up_sql(num, den) -> str:
+    n, d = f"CAST({sql(num)} AS {_D})", f"CAST({sql(den)} AS {_D})"
+    return f"CAST({floor_div_sql(f'{n} * 2 + {d}', f'{d} * 2')} AS BIGINT)"
 
 
 def round_ratio_half_up(num, den) -> Column:
     """``num / den`` rounded to the nearest integer, halves upward, as a long."""
-    num, den = _c(num).cast(_D), _c(den).cast(_D)
-    return _floor_div(num * F.lit(2).cast(_D) + den, den * F.lit(2).cast(_D)).cast("long")
+    return F.expr(round_half_up_sql(num, den))

@@ -1,10 +1,13 @@
-"""Business classifications as Column expressions."""
+"""Business classifications as Column expressions (arguments are column
+names or SQL text)."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plantline.functions.sqltext import sql
+
 # Slippage classes: at most 5 minutes over plan is on time, at most 15 is
 # minor; anything more, or an unknown slippage, is late.
 ON_TIME_MAX_MIN = 5
@@ -21,37 +24,24 @@ CAPACITY_UNKNOWN = "Unknown"
 CHEMISTRY = "Lead-Acid"
 
 
-def _c(col) -> Column:
-    return F.col(col) if isinstance(col, str) else col
-
-
 def adherence_status(slippage) -> Column:
-    s = _c(slippage)
-    return (
-        F.when(s <= ON_TIME_MAX_MIN, "ON_TIME")
-        .when(s <= MINOR_LATE_MAX_MIN, "MINOR_LATE")
-        .otherwise("LATE")
-    )
+    s = sql(slippage)
+    return F.expr(f"CASE WHEN {s} <= {ON_TIME_MAX_MIN} THEN 'ON_TIME' "
+                  f"WHEN {s} <= {MINOR_LATE_MAX_MIN} THEN 'MINOR_LATE' ELSE 'LATE' END")
 
 
 def process_type(name) -> Column:
-    up = F.upper(_c(name))
-    expr = None
-    for keyword, label in PROCESS_KEYWORDS:
-        expr = (F.when(up.contains(keyword), label) if expr is None
-                else expr.when(up.contains(keyword), label))
-    return expr.otherwise(PROCESS_UNKNOWN)
+    up = f"upper({sql(name)})"
+    branches = " ".join(f"WHEN contains({up}, '{k}') THEN '{v}'" for k, v in PROCESS_KEYWORDS)
+    return F.expr(f"CASE {branches} ELSE '{PROCESS_UNKNOWN}' END")
 
 
 def capacity_class(code) -> Column:
-    code = _c(code)
-    expr = None
-    for token, label in CAPACITY_CLASSES:
-        expr = (F.when(code.contains(token), label) if expr is None
-                else expr.when(code.contains(token), label))
-    return expr.otherwise(CAPACITY_UNKNOWN)
+    c = sql(code)
+    branches = " ".join(f"WHEN contains({c}, '{k}') THEN '{v}'" for k, v in CAPACITY_CLASSES)
+    return F.expr(f"CASE {branches} ELSE '{CAPACITY_UNKNOWN}' END")
 
 
 def line_code(line_src_id) -> Column:
     """'L' and the source id left-padded to two characters (longer ids are cut)."""
-    return F.concat(F.lit("L"), F.lpad(_c(line_src_id).cast("string"), 2, "0"))
+    return F.expr(f"concat('L', lpad(CAST({sql(line_src_id)} AS STRING), 2, '0'))")

@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantline.functions.calendar import epoch_micros, micros_to_ts
-from plantline.functions.numeric import int_div
+from plantline.functions.calendar import epoch_micros_sql, micros_to_ts_sql
+from plantline.functions.numeric import floor_div_sql
 from plantline.sources.tables import ts_literal
 
 LINE_MEASUREMENT = "line_telemetry"
@@ -28,9 +28,10 @@ def line_points(points: DataFrame, measurement: str = LINE_MEASUREMENT, named: b
     return p
 
 
-def window_start_of(ts, minutes: int) -> DataFrame:
+def window_start_of(ts: str, minutes: int):
+    """Start of the epoch-aligned window of ``minutes`` holding column ``ts``."""
     w = minutes * 60_000_000
-    return micros_to_ts(int_div(epoch_micros(ts), F.lit(w)) * w)
+    return F.expr(micros_to_ts_sql(f"CAST({floor_div_sql(epoch_micros_sql(ts), str(w))} AS BIGINT) * {w}"))
 
 
 def sensor_windows(points: DataFrame, minutes: int = WINDOW_MINUTES,
@@ -45,7 +46,7 @@ def sensor_windows(points: DataFrame, minutes: int = WINDOW_MINUTES,
     """
     p = line_points(points, measurement).select(
         "machine_code", "metric_name", "ts", "value",
-        window_start_of(F.col("ts"), minutes).alias("window_start"),
+        window_start_of("ts", minutes).alias("window_start"),
     )
     keys = ["machine_code", "metric_name", "window_start"]
     p = p.repartition(*keys).dropDuplicates(keys + ["ts", "value"])
@@ -130,7 +131,7 @@ def sensor_rollup_wide(points: DataFrame, metrics: list[str], hours: int = 8,
     """
     p = line_points(points, measurement).filter(F.col("metric_name").isin(*metrics))
     p = p.select("machine_code", "metric_name", "ts", "value",
-                 window_start_of(F.col("ts"), hours * 60).alias("window_start"))
+                 window_start_of("ts", hours * 60).alias("window_start"))
     keys = ["machine_code", "window_start"]
     p = p.repartition(*keys).dropDuplicates(keys + ["metric_name", "ts", "value"])
     aggs = [F.avg(F.when(F.col("metric_name") == m, F.col("value"))).alias(f"avg_{m}")

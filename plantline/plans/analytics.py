@@ -76,7 +76,7 @@ def oee_trend(oee: DataFrame) -> DataFrame:
     return oee.groupBy("date_id").agg(
         _mean_pct("availability"), _mean_pct("performance"), _mean_pct("quality"), _mean_pct("oee"),
         F.count(F.lit(1)).alias("n_groups"),
-    ).select(key_date(F.col("date_id")).alias("full_date"), "availability_pct", "performance_pct",
+    ).select(key_date("date_id").alias("full_date"), "availability_pct", "performance_pct",
              "quality_pct", "oee_pct", "n_groups").orderBy("full_date")
 
 
@@ -147,7 +147,7 @@ def schedule_adherence(fact_production: DataFrame, dim_model: DataFrame, dim_lin
         "qty_planned", "qty_out", "batch_planned_start", "batch_planned_end",
         F.col("start_time").alias("actual_start"), F.col("end_time").alias("actual_end"),
         F.col("batch_est_duration_min").alias("planned_min"), F.col("duration_min").alias("actual_min"),
-        "slippage_min", adherence_status(F.col("slippage_min")).alias("adherence_status"), "yield_rate",
+        "slippage_min", adherence_status("slippage_min").alias("adherence_status"), "yield_rate",
     ).orderBy(F.col("actual_start").asc_nulls_last(), "prod_id")
 
 
@@ -197,11 +197,11 @@ def slippage_histogram(adherence: DataFrame, bins: int = 20) -> DataFrame:
                            F.lit(0.0).alias("bin_end"), F.lit(0).cast("bigint").alias("batch_count")).limit(0)
     lo_u, hi_u = int(Decimal(lo) * 100), int(Decimal(hi) * 100)
     span = hi_u - lo_u
-    x = (F.col("slippage_min") * 100).cast("bigint") - F.lit(lo_u)
+    x = f"(CAST(slippage_min * 100 AS BIGINT) - {lo_u})"
     if span == 0:
         b = F.lit(1)
     else:
-        b = F.least(int_div(x * F.lit(bins), F.lit(span)) + 1, F.lit(bins))
+        b = F.least(int_div(f"{x} * {bins}", str(span)) + 1, F.lit(bins))
     counted = rows.select(b.cast("int").alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("batch_count"))
     lo_f, width = float(Decimal(lo)), (float(Decimal(hi)) - float(Decimal(lo)))
     start = F.lit(lo_f) + (F.col("bin") - 1).cast("double") * F.lit(width) / F.lit(float(bins))

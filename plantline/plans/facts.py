@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantline.functions.calendar import (
-    MICROS_PER_MINUTE, add_micros, date_key, micros_between, seconds_between_truncated, shift_id,
+    MICROS_PER_MINUTE, add_micros_sql, date_key_sql, micros_between_sql, seconds_between_truncated_sql,
+    shift_id_sql,
 )
-from plantline.functions.numeric import round_ratio_half_away, round_ratio_half_up
+from plantline.functions.numeric import round_half_away_sql, round_half_up_sql
 from plantline.operators.fold import FINISHED_STATUSES, fold_batch_status
 from plantline.operators.lookup import lookup, require_keys
 from plantline.operators.sensors import sensor_windows, widen_to_windows
@@ -46,19 +47,25 @@ def plan_split(df: DataFrame) -> DataFrame:
     and qty_planned. With S the order span in microseconds, the batch runs
     from ``start + S*C/T`` to ``start + S*(C+q)/T`` (nearest microsecond)
     and is estimated at ``S*q/T`` (2 decimals). T = 0 gives NULLs. Batches
-    in id order tile the order's window exactly.
+    in id order tile the order's window exactly. Products are taken on
+    38-digit decimals, so they cannot overflow.
     """
-    s_us = micros_between(F.col("order_planned_start"), F.col("order_planned_end"))
-    t, c, q = F.col("order_total_qty"), F.col("cum_qty_before"), F.col("qty_planned")
-    d = "decimal(38,0)"
-    return df.withColumns({
-        "batch_planned_start": add_micros(F.col("order_planned_start"),
-                                          round_ratio_half_up(s_us.cast(d) * c.cast(d), t)),
-        "batch_planned_end": add_micros(F.col("order_planned_start"),
-                                        round_ratio_half_up(s_us.cast(d) * (c + q).cast(d), t)),
-        "batch_est_duration_min": round_ratio_half_away(
-            s_us.cast(d) * q.cast(d), t.cast(d) * MICROS_PER_MINUTE, 2, 8),
+    d = "DECIMAL(38,0)"
+    s_us = f"CAST({micros_between_sql('order_planned_start', 'order_planned_end')} AS {d})"
+    staged = df.withColumns({
+        "__sc": F.expr(f"{s_us} * CAST(cum_qty_before AS {d})"),
+        "__scq": F.expr(f"{s_us} * CAST(cum_qty_before + qty_planned AS {d})"),
+        "__sq": F.expr(f"{s_us} * CAST(qty_planned AS {d})"),
+        "__tmin": F.expr(f"CAST(order_total_qty AS {d}) * {MICROS_PER_MINUTE}"),
     })
+    out = staged.withColumns({
+        "batch_planned_start": F.expr(add_micros_sql(
+            "order_planned_start", round_half_up_sql("__sc", "order_total_qty"))),
+        "batch_planned_end": F.expr(add_micros_sql(
+            "order_planned_start", round_half_up_sql("__scq", "order_total_qty"))),
+        "batch_est_duration_min": F.expr(round_half_away_sql("__sq", "__tmin", 2, 8)),
+    })
+    return out.drop("__sc", "__scq", "__sq", "__tmin")
 
 
 def planned_batch_windows(batches: DataFrame, orders: DataFrame) -> DataFrame:
@@ -77,12 +84,14 @@ STAGED_BATCH_COLUMNS = [
 ]
 
 
-def _with_order(folded: DataFrame, all_batches: DataFrame, orders: DataFrame) -> DataFrame:
-    touched = folded.select("order_id").distinct()
-    # A time filter cannot pass the order windows, so narrow the batch
-    # table to the touched orders before computing them.
-    qty = order_quantities(all_batches.join(touched, "order_id", "left_semi")).select(
-        "batch_id", "order_total_qty", "cum_qty_before")
+def _with_order(folded: DataFrame, all_batches: DataFrame, orders: DataFrame,
+                narrow: bool = True) -> DataFrame:
+    if narrow:
+        # A time filter cannot pass the order windows, so narrow the batch
+        # table to the touched orders before computing them.
+        touched = folded.select("order_id").distinct()
+        all_batches = all_batches.join(touched, "order_id", "left_semi")
+    qty = order_quantities(all_batches).select("batch_id", "order_total_qty", "cum_qty_before")
     o = orders.select("order_id", "model_id", F.col("planned_start").alias("order_planned_start"),
                       F.col("planned_end").alias("order_planned_end"))
     return folded.join(o, "order_id", "inner").join(qty, "batch_id", "inner").select(*STAGED_BATCH_COLUMNS)
@@ -102,7 +111,8 @@ def extract_production_batches(batches: DataFrame, events: DataFrame, orders: Da
     """Folded batches whose end time lies in ``[start, end)``, with the
     order's model, plan window and order-wide quantities."""
     if start is None and end is None:
-        folded = fold_batch_status(batches, events)
+        return _with_order(fold_batch_status(batches, events).filter(F.col("end_time").isNotNull()),
+                           batches, orders, narrow=False)
     else:
         cand = closing_candidates(batches, events, start, end)
         folded = fold_batch_status(batches.join(cand, "batch_id", "left_semi"),
@@ -151,27 +161,31 @@ def build_fact_production(staged: DataFrame, dim_line: DataFrame, dim_model: Dat
     ok = plan_split(closed.filter(F.col("start_time").isNotNull()))
     ok = lookup(ok, dim_line, "line_id", "line_src_id", {"line_id": "dim_line_id"})
     ok = lookup(ok, dim_model, "model_id", "model_src_id", {"model_id": "dim_model_id"})
-    secs = seconds_between_truncated(F.col("start_time"), F.col("end_time"))
-    s_us = micros_between(F.col("order_planned_start"), F.col("order_planned_end"))
-    d = "decimal(38,0)"
-    t, q = F.col("order_total_qty").cast(d), F.col("qty_planned").cast(d)
-    slip_num = secs.cast(d) * F.lit(1_000_000).cast(d) * t - s_us.cast(d) * q
-    facts = ok.select(
-        F.col("batch_id").alias("prod_id"),
-        date_key(F.col("end_time")).alias("date_id"),
-        F.col("dim_line_id").alias("line_id"),
-        shift_id(F.col("start_time")).alias("shift_id"),
-        F.col("dim_model_id").alias("model_id"),
-        F.col("batch_id").alias("batch_src_id"),
-        F.col("order_id").alias("order_src_id"),
+    d = "DECIMAL(38,0)"
+    ok = ok.withColumn("__secs", F.expr(seconds_between_truncated_sql("start_time", "end_time")))
+    ok = ok.withColumns({
+        "__slip_num": F.expr(
+            f"CAST(__secs AS {d}) * 1000000 * CAST(order_total_qty AS {d}) - "
+            f"CAST({micros_between_sql('order_planned_start', 'order_planned_end')} AS {d})"
+            f" * CAST(qty_planned AS {d})"),
+        "__tmin": F.expr(f"CAST(order_total_qty AS {d}) * {MICROS_PER_MINUTE}"),
+    })
+    facts = ok.selectExpr(
+        "batch_id AS prod_id",
+        f"{date_key_sql('end_time')} AS date_id",
+        "dim_line_id AS line_id",
+        f"{shift_id_sql('start_time')} AS shift_id",
+        "dim_model_id AS model_id",
+        "batch_id AS batch_src_id",
+        "order_id AS order_src_id",
         "qty_planned", "qty_out",
-        round_ratio_half_away(secs, F.lit(60), 2, 8).alias("duration_min"),
-        round_ratio_half_away(F.col("qty_out"), F.col("qty_planned"), 4, 5).alias("yield_rate"),
+        f"{round_half_away_sql('__secs', '60', 2, 8)} AS duration_min",
+        f"{round_half_away_sql('qty_out', 'qty_planned', 4, 5)} AS yield_rate",
         "order_planned_start", "order_planned_end", "batch_planned_start", "batch_planned_end",
         "batch_est_duration_min",
-        round_ratio_half_away(slip_num, t * MICROS_PER_MINUTE, 2, 8).alias("slippage_min"),
+        f"{round_half_away_sql('__slip_num', '__tmin', 2, 8)} AS slippage_min",
         "start_time", "end_time",
-        F.current_timestamp().alias("loaded_at"),
+        "current_timestamp() AS loaded_at",
     )
     return facts, rejects
 
@@ -198,9 +212,8 @@ def loadable_batches(batches: DataFrame, events: DataFrame, dim_line: DataFrame,
     b = folded.join(o, "order_id", "inner")
     b = lookup(b, dim_line, "line_id", "line_src_id", {"line_id": "dim_line_id"})
     b = lookup(b, dim_model, "model_id", "model_src_id", {"model_id": "dim_model_id"})
-    return b.select("batch_id", F.col("dim_line_id").alias("line_id"),
-                    F.col("dim_model_id").alias("model_id"),
-                    shift_id(F.col("start_time")).alias("shift_id"))
+    return b.selectExpr("batch_id", "dim_line_id AS line_id", "dim_model_id AS model_id",
+                        f"{shift_id_sql('start_time')} AS shift_id")
 
 
 QUALITY_COLUMNS = [
@@ -209,19 +222,23 @@ QUALITY_COLUMNS = [
 ]
 
 
+def loadable_from_facts(fact_production: DataFrame) -> DataFrame:
+    """The same keys as :func:`loadable_batches`, read off production facts
+    built over all batches (every loadable batch has exactly one fact)."""
+    return fact_production.select(F.col("batch_src_id").alias("batch_id"), "line_id", "model_id", "shift_id")
+
+
 def build_fact_quality(qc: DataFrame, loadable: DataFrame) -> DataFrame:
     """One fact per inspection of a loadable batch, looked up in the whole
     batch table; other inspections wait for a later run."""
-    j = qc.join(loadable, "batch_id", "inner")
-    return j.select(
-        F.col("qc_id").alias("quality_id"),
-        date_key(F.col("inspected_at")).alias("date_id"),
-        "line_id", "shift_id", "model_id",
-        F.col("qc_id").alias("qc_src_id"), F.col("batch_id").alias("batch_src_id"),
+    j = qc.join(loadable, "batch_id", "inner").withColumn(
+        "__failed_x100", F.expr("CAST(qty_failed AS DECIMAL(38,0)) * 100"))
+    return j.selectExpr(
+        "qc_id AS quality_id", f"{date_key_sql('inspected_at')} AS date_id",
+        "line_id", "shift_id", "model_id", "qc_id AS qc_src_id", "batch_id AS batch_src_id",
         "qty_inspected", "qty_passed", "qty_failed",
-        round_ratio_half_away(F.col("qty_failed").cast("decimal(38,0)") * 100, F.col("qty_inspected"), 2, 5
-                              ).alias("defect_rate_pct"),
-        "inspected_at", F.current_timestamp().alias("loaded_at"),
+        f"{round_half_away_sql('__failed_x100', 'qty_inspected', 2, 5)} AS defect_rate_pct",
+        "inspected_at", "current_timestamp() AS loaded_at",
     )
 
 
@@ -249,11 +266,9 @@ def build_fact_defect(defects: DataFrame, fact_quality: DataFrame, dim_defect_ty
     fq = fact_quality.select(F.col("qc_src_id").alias("qc_id"), "date_id", "line_id", "model_id",
                              "batch_src_id")
     j = defects.join(fq, "qc_id", "inner").join(leaves, "defect_code", "inner")
-    return j.select(
-        F.xxhash64(F.col("qc_id"), F.col("defect_id")).alias("defect_fact_id"),
-        "date_id", "line_id", "model_id", "defect_id",
-        F.col("qc_id").alias("qc_src_id"), "batch_src_id", "qty_affected",
-        F.current_timestamp().alias("loaded_at"),
+    return j.selectExpr(
+        "xxhash64(qc_id, defect_id) AS defect_fact_id", "date_id", "line_id", "model_id", "defect_id",
+        "qc_id AS qc_src_id", "batch_src_id", "qty_affected", "current_timestamp() AS loaded_at",
     )
 
 
@@ -262,10 +277,10 @@ def build_fact_defect(defects: DataFrame, fact_quality: DataFrame, dim_defect_ty
 def downtime_durations(events: DataFrame) -> DataFrame:
     """Minutes from start to end (2 decimals) for closed events; open events
     keep their stored value."""
-    dur = round_ratio_half_away(micros_between(F.col("start_ts"), F.col("end_ts")),
-                                F.lit(MICROS_PER_MINUTE), 2, 8)
-    return events.withColumn(
-        "duration_min", F.when(F.col("end_ts").isNotNull(), dur).otherwise(F.col("duration_min")))
+    e = events.withColumn("__us", F.expr(micros_between_sql("start_ts", "end_ts")))
+    dur = round_half_away_sql("__us", str(MICROS_PER_MINUTE), 2, 8)
+    return e.withColumn(
+        "duration_min", F.expr(f"CASE WHEN end_ts IS NOT NULL THEN {dur} ELSE duration_min END")).drop("__us")
 
 
 def extract_downtime_events(events: DataFrame, machines: DataFrame, reasons: DataFrame,
@@ -296,16 +311,11 @@ def build_fact_downtime(events: DataFrame, reasons: DataFrame, dim_machine: Data
     e = lookup(e, dim_machine, "machine_id", "machine_src_id",
                {"machine_id": "dim_machine_id", "line_id": "dim_line_id"})
     e = lookup(e, reasons, "reason_code", "reason_code", {"is_planned": "is_planned"})
-    return e.select(
-        F.col("event_id").alias("downtime_id"),
-        date_key(F.col("start_ts")).alias("date_id"),
-        F.col("dim_line_id").alias("line_id"),
-        shift_id(F.col("start_ts")).alias("shift_id"),
-        F.col("dim_machine_id").alias("machine_id"),
-        F.col("event_id").alias("event_src_id"),
-        F.col("batch_id").alias("batch_src_id"),
-        "reason_code", "is_planned", "duration_min", "start_ts", "end_ts",
-        F.current_timestamp().alias("loaded_at"),
+    return e.selectExpr(
+        "event_id AS downtime_id", f"{date_key_sql('start_ts')} AS date_id", "dim_line_id AS line_id",
+        f"{shift_id_sql('start_ts')} AS shift_id", "dim_machine_id AS machine_id", "event_id AS event_src_id",
+        "batch_id AS batch_src_id", "reason_code", "is_planned", "duration_min", "start_ts", "end_ts",
+        "current_timestamp() AS loaded_at",
     )
 
 
@@ -322,12 +332,10 @@ def staged_sensor_windows(points: DataFrame, start=None, end=None, minutes: int
     values rounded half away from zero to 4 decimals."""
     s, e = widen_to_windows(start, end, minutes)
     w = sensor_windows(read_window(points, "ts", s, e), minutes)
-    return w.select(
+    return w.selectExpr(
         "machine_code", "metric_name", "window_start", "window_end",
-        F.col("avg_value").cast("decimal(12,4)").alias("avg_value"),
-        F.col("min_value").cast("decimal(12,4)").alias("min_value"),
-        F.col("max_value").cast("decimal(12,4)").alias("max_value"),
-        "sample_count",
+        "CAST(avg_value AS DECIMAL(12,4)) AS avg_value", "CAST(min_value AS DECIMAL(12,4)) AS min_value",
+        "CAST(max_value AS DECIMAL(12,4)) AS max_value", "sample_count",
     )
 
 
@@ -352,10 +360,8 @@ def build_fact_sensor(windows: DataFrame, dim_machine: DataFrame, dim_metric: Da
     """Sensor facts: machine by code and metric by name, unknowns dropped."""
     w = lookup(windows, dim_machine, "machine_code", "machine_code", {"machine_id": "machine_id"})
     w = lookup(w, dim_metric, "metric_name", "metric_name", {"metric_id": "metric_id"})
-    return w.select(
-        F.xxhash64("machine_id", "metric_id", "window_start").alias("sensor_id"),
-        date_key(F.col("window_start")).alias("date_id"),
-        "machine_id", "metric_id", "window_start", "window_end",
-        "avg_value", "min_value", "max_value", "sample_count",
-        F.current_timestamp().alias("loaded_at"),
+    return w.selectExpr(
+        "xxhash64(machine_id, metric_id, window_start) AS sensor_id", f"{date_key_sql('window_start')} AS date_id",
+        "machine_id", "metric_id", "window_start", "window_end", "avg_value", "min_value", "max_value",
+        "sample_count", "current_timestamp() AS loaded_at",
     )

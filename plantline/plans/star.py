@@ -32,32 +32,28 @@ class Star:
         self.sensor_end = sensor_end
 
     @cached_property
-    def dims(self) -> dict[str, DataFrame]:
-        return dims.dims_from_empty(self.spark, self.src)
-
-    @property
     def dim_line(self) -> DataFrame:
-        return self.dims["dim_line"]
+        return dims.sync_dim_line(self.src.production_line, None)[0]
 
-    @property
+    @cached_property
     def dim_model(self) -> DataFrame:
-        return self.dims["dim_battery_model"]
+        return dims.sync_dim_battery_model(self.src.battery_model, None)[0]
 
-    @property
+    @cached_property
     def dim_machine(self) -> DataFrame:
-        return self.dims["dim_machine"]
+        return dims.sync_dim_machine(self.src.machine, self.dim_line, None)[0]
 
-    @property
+    @cached_property
     def dim_metric(self) -> DataFrame:
-        return self.dims["dim_metric"]
+        return dims.seed_dim_metric(self.spark)
 
-    @property
+    @cached_property
     def dim_shift(self) -> DataFrame:
-        return self.dims["dim_shift"]
+        return dims.dim_shift(self.spark)
 
-    @property
+    @cached_property
     def dim_defect_type(self) -> DataFrame:
-        return self.dims["dim_defect_type"]
+        return dims.build_dim_defect_type(self.spark, self.src.defect_type)
 
     @cached_property
     def folded_batches(self) -> DataFrame:
@@ -75,8 +71,7 @@ class Star:
 
     @cached_property
     def loadable_batches(self) -> DataFrame:
-        return facts.loadable_batches(self.src.production_batch, self.src.batch_status_event,
-                                      self.dim_line, self.dim_model, self.src.production_order)
+        return facts.loadable_from_facts(self.fact_production)
 
     @cached_property
     def fact_quality(self) -> DataFrame:
