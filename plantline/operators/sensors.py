@@ -141,3 +141,25 @@ def sensor_rollup_wide(points: DataFrame, metrics: list[str], hours: int = 8,
     aggs.append(F.count(F.lit(1)).alias("sample_count"))
     out = p.groupBy(*keys).agg(*aggs)
     return out.withColumn("window_end", F.timestamp_add("HOUR", F.lit(hours), F.col("window_start")))
+
+
+def flatten_payload(messages: DataFrame, payload_col: str = "payload", ts_col: str = "ts",
+                    measurement_col: str = "measurement") -> DataFrame:
+    """Telemetry messages ``[fields, tags]`` (JSON text) to long rows.
+
+    Each message carries a map of numeric fields and a map of tags; every
+    field becomes one row ``(ts, measurement, machine_code, metric_name,
+    value)`` with the machine taken from the ``machine_id`` tag. Field
+    values are coerced to double; non-numeric ones become NULL and are
+    dropped.
+    """
+    parsed = messages.select(
+        ts_col, measurement_col,
+        F.from_json(F.col(payload_col), "array<map<string,string>>").alias("__msg"))
+    fields = F.col("__msg")[0]
+    tags = F.col("__msg")[1]
+    long = parsed.select(
+        F.col(ts_col).alias("ts"), F.col(measurement_col).alias("measurement"),
+        tags["machine_id"].alias("machine_code"), F.explode(fields).alias("metric_name", "__raw"))
+    return long.select("ts", "measurement", "machine_code", "metric_name",
+                       F.expr("try_cast(__raw AS DOUBLE)").alias("value")).filter(F.col("value").isNotNull())
