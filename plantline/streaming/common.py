@@ -16,7 +16,13 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, max_files: int
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_path(source_dir, table))
+    path = source_path(source_dir, table)
+    # A table is either a folder of files or a single file in the source
+    # folder; the file stream source watches folders, so a single file is
+    # selected from its folder by name.
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return (reader.option("pathGlobFilter", name).option("recursiveFileLookup", "false")
+            .parquet(source_dir.rstrip("/")))
 
 
 def with_part(df: DataFrame, *keys: str) -> DataFrame:
