@@ -102,39 +102,37 @@ def dim_date(spark: SparkSession, start: str = "2024-01-01", end: str = "2028-12
     )
 
 
-def defect_levels(defect_types: DataFrame, steps_per_pass: int = 8) -> DataFrame:
+def defect_levels(defect_types: DataFrame, steps_per_pass: int = 6) -> DataFrame:
     """Depth of every code in the defect tree, following parents upward.
 
     Each row walks its ancestor chain by joins with the (small, broadcast)
-    code table, ``steps_per_pass`` steps per Spark job. A row ends at a root
+    code table, ``steps_per_pass`` steps per pass. A row ends at a root
     (level = steps + 1), at a parent that does not exist (NULL), or, after
-    more steps than there are codes, inside a loop (NULL).
+    more steps than there are codes, inside a loop (NULL). One check job per
+    pass decides whether another pass is needed; deeper trees checkpoint
+    between passes to keep the plan short.
     """
     nodes = defect_types.select(F.col("defect_code").alias("__c"), F.col("parent_code").alias("__p"))
-    n_codes = None
     state = defect_types.select(
         "defect_code", F.col("defect_code").alias("cur"), F.lit(0).alias("steps"),
         F.lit(None).cast("int").alias("hierarchy_level"), F.lit(False).alias("done"))
     while True:
         for _ in range(steps_per_pass):
             j = state.join(F.broadcast(nodes), F.col("cur") == F.col("__c"), "left")
-            missing = F.col("__c").isNull()
-            at_root = F.col("__c").isNotNull() & F.col("__p").isNull()
-            active = ~F.col("done")
-            state = j.select(
+            state = j.selectExpr(
                 "defect_code",
-                F.when(active & ~missing & ~at_root, F.col("__p")).otherwise(F.col("cur")).alias("cur"),
-                F.when(active & ~missing & ~at_root, F.col("steps") + 1).otherwise(F.col("steps")).alias("steps"),
-                F.when(active & at_root, F.col("steps") + 1).otherwise(F.col("hierarchy_level"))
-                .cast("int").alias("hierarchy_level"),
-                (F.col("done") | missing | at_root).alias("done"),
+                "CASE WHEN NOT done AND __c IS NOT NULL AND __p IS NOT NULL THEN __p ELSE cur END AS cur",
+                "CASE WHEN NOT done AND __c IS NOT NULL AND __p IS NOT NULL THEN steps + 1 ELSE steps END AS steps",
+                "CAST(CASE WHEN NOT done AND __c IS NOT NULL AND __p IS NULL THEN steps + 1 "
+                "ELSE hierarchy_level END AS INT) AS hierarchy_level",
+                "done OR __c IS NULL OR __p IS NULL AS done",
             )
-        ensure_checkpoint_dir(state.sparkSession)
-        state = state.checkpoint(eager=True)
         row = state.agg(F.count_if(~F.col("done")), F.max("steps"), F.count(F.lit(1))).first()
         pending, max_steps, n_codes = row[0], row[1] or 0, row[2]
         if not pending or max_steps > n_codes:
             break
+        ensure_checkpoint_dir(state.sparkSession)
+        state = state.checkpoint(eager=True)
     return state.select("defect_code", F.when(F.col("done"), F.col("hierarchy_level")).alias("hierarchy_level"))
 
 
