@@ -259,6 +259,9 @@ def extract_sensor_windows(spark: SparkSession, source_dir: str, start=LOAD_STAR
 # --------------------------------------------------------------------------- fact loads
 
 def _dims(spark, src: Sources, wh: Warehouse):
+    cached = getattr(wh, "_dims_cache", None)
+    if cached is not None:
+        return cached
     if not wh.exists("dim_line"):
         sync_dim_line_into(spark, src, wh)
     if not wh.exists("dim_battery_model"):
@@ -268,8 +271,9 @@ def _dims(spark, src: Sources, wh: Warehouse):
     if not wh.exists("dim_defect_type"):
         wh.overwrite(D.build_dim_defect_type(spark, src.defect_type), "dim_defect_type")
     seed_dimensions(spark, wh)
-    return {n: wh.read(n) for n in ("dim_line", "dim_battery_model", "dim_machine", "dim_defect_type",
-                                    "dim_metric", "dim_shift")}
+    wh._dims_cache = {n: wh.read(n) for n in ("dim_line", "dim_battery_model", "dim_machine", "dim_defect_type",
+                                              "dim_metric", "dim_shift")}
+    return wh._dims_cache
 
 
 def load_production(spark, src: Sources, wh: Warehouse, staged: DataFrame) -> DataFrame:

@@ -93,13 +93,13 @@ class Warehouse:
         lineage from the files about to be overwritten. Running the same
         replacement twice leaves the table unchanged.
         """
+        if not self.exists(table):
+            return self.overwrite(rows, table, partition_by)
         ensure_checkpoint_dir(self.spark)
         rows = rows.checkpoint(eager=True)
         if delete_keys is None:
             delete_keys = rows.select(*keys)
-        delete_keys = delete_keys.select(*keys).distinct().checkpoint(eager=True)
-        if not self.exists(table):
-            return self.overwrite(rows, table, partition_by)
+        delete_keys = delete_keys.select(*keys).distinct()
 
         old = self.read(table).select(*rows.columns)
         # Dates touched: where new rows land and where replaced rows lived.
