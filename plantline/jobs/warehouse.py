@@ -17,7 +17,7 @@ from plantline.operators.sensors import sensor_windows as window_points
 from plantline.plans import dimensions as D
 from plantline.plans import facts as P
 from plantline.sources.tables import Sources, with_lineage
-from plantline.sources.warehouse import Warehouse, ensure_checkpoint_dir
+from plantline.sources.warehouse import Warehouse
 
 OPERATIONAL_SOURCE = "operational"
 TELEMETRY_SOURCE = "telemetry"
@@ -47,9 +47,8 @@ def _existing(wh: Warehouse, table: str):
 
 
 def _merge_and_write(wh: Warehouse, table: str, merged: DataFrame, stats: DataFrame):
-    ensure_checkpoint_dir(wh.spark)
-    merged = merged.checkpoint(eager=True)
     st = stats.first()
+    merged = wh.materialize(merged, table)
     out = wh.overwrite(merged, table)
     return out, int(st["inserted"]), int(st["updated"])
 
@@ -232,9 +231,7 @@ class UnknownSensorNames(ValueError):
 def stage_sensor_windows(spark, src: Sources, wh: Warehouse, start, end, on_unknown, src_system, run_id):
     dim_machine = wh.read("dim_machine") if wh.exists("dim_machine") else sync_dim_machine_into(spark, src, wh)[0]
     dim_metric = D.seed_dim_metric(spark)
-    windows = P.staged_sensor_windows(src.sensor_points, start, end)
-    ensure_checkpoint_dir(spark)
-    windows = windows.checkpoint(eager=True)
+    windows = wh.materialize(P.staged_sensor_windows(src.sensor_points, start, end), "sensor_windows")
     known, unknown = P.split_known_names(windows, dim_machine, dim_metric)
     if on_unknown == "fail":
         bad_m = [r[0] for r in unknown.join(dim_machine.select("machine_code"), "machine_code", "left_anti")

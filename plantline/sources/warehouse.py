@@ -31,12 +31,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_work_dir(spark) + "/rdd")
 
 
+def _balanced(df: DataFrame, partition_by: str | None) -> DataFrame:
+    """Shape the rows for a write: the rebalance hint lets adaptive
+    execution cluster rows by the table partition (one writer per date
+    instead of one per task and date) while splitting a large date into
+    several files of the advisory size and merging tiny ones."""
+    return df.hint("rebalance", partition_by) if partition_by else df.hint("rebalance")
+
+
 class Warehouse:
     """Named Parquet tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Schemas of tables this process has written or read, so later
+        # reads skip schema inference and existence probes.
+        self._schemas: dict[str, T.StructType] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "warehouse") -> "Warehouse":
@@ -47,16 +58,21 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
+        if table in self._schemas:
+            return True
         try:
-            self.spark.read.parquet(self.path(table)).schema
+            self._schemas[table] = self.spark.read.parquet(self.path(table)).schema
             return True
         except AnalysisException:
             return False
 
+    def _load(self, table: str) -> DataFrame:
+        return self.spark.read.schema(self._schemas[table]).parquet(self.path(table))
+
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The table, or an empty frame of ``schema`` when it was never written."""
         if self.exists(table):
-            df = self.spark.read.parquet(self.path(table))
+            df = self._load(table)
             if schema is not None:
                 df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
             return df
@@ -66,14 +82,31 @@ class Warehouse:
 
     def overwrite(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
         """Replace the whole table with ``df`` and return the table as written."""
-        writer = df.write.mode("overwrite")
+        writer = _balanced(df, partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(table))
-        return self.spark.read.parquet(self.path(table)).select(*df.columns)
+        self._remember(table, df, partition_by)
+        return self._load(table).select(*df.columns)
+
+    def _remember(self, table: str, df: DataFrame, partition_by: str | None) -> None:
+        fields = [f for f in df.schema.fields if f.name != partition_by]
+        fields += [f for f in df.schema.fields if f.name == partition_by]
+        self._schemas[table] = T.StructType(fields)
 
     def append(self, df: DataFrame, table: str) -> None:
         df.write.mode("append").parquet(self.path(table))
+        self._remember(table, df, None)
+
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once to a scratch table of this run and read it back.
+
+        Cuts the lineage (so the result can overwrite tables it was read
+        from) with one write, where an eager checkpoint computes twice.
+        """
+        path = f"{self.root}/_scratch/{name}-{uuid.uuid4().hex[:12]}"
+        _balanced(df, None).write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def replace_by_key(
         self,
@@ -89,14 +122,14 @@ class Warehouse:
         set (for example every staged inspection) removes rows that have no
         replacement. Only partitions holding a new row or a deleted row are
         rewritten, with dynamic partition overwrite. The merged partitions
-        are checkpointed first, which both materialises them and cuts their
-        lineage from the files about to be overwritten. Running the same
-        replacement twice leaves the table unchanged.
+        are first written to a scratch table of the run, which both
+        materialises them and cuts their lineage from the files about to be
+        overwritten. Running the same replacement twice leaves the table
+        unchanged.
         """
         if not self.exists(table):
             return self.overwrite(rows, table, partition_by)
-        ensure_checkpoint_dir(self.spark)
-        rows = rows.checkpoint(eager=True)
+        rows = self.materialize(rows, table)
         if delete_keys is None:
             delete_keys = rows.select(*keys)
         delete_keys = delete_keys.select(*keys).distinct()
@@ -109,14 +142,14 @@ class Warehouse:
         if not touched:
             return self.read(table).select(*rows.columns)
         kept = old.filter(F.col(partition_by).isin(touched)).join(delete_keys, keys, "left_anti")
-        merged = kept.unionByName(rows).checkpoint(eager=True)
+        merged = self.materialize(kept.unionByName(rows), table)
         remaining = {r[0] for r in merged.select(partition_by).distinct().collect()}
         if set(touched) - remaining:
             # A partition would become empty, which a partition overwrite
             # cannot express: rewrite the whole table instead.
             untouched = old.filter(~F.col(partition_by).isin(touched))
-            full = untouched.unionByName(merged).checkpoint(eager=True)
+            full = self.materialize(untouched.unionByName(merged), table)
             return self.overwrite(full, table, partition_by)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_balanced(merged, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_by).parquet(self.path(table)))
-        return self.read(table).select(*rows.columns)
+        return self._load(table).select(*rows.columns)
