@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantline.plans import analytics as A
 from plantline.plans import features as X
 from plantline.plans.dimensions import METRIC_NAMES
-from plantline.plans.star import Star
+from plantline.plans.star import LoadedStar, Star
 from plantline.sources.tables import Sources
 
 # Reporting date the forecast pages use unless told otherwise: the last
@@ -16,8 +16,16 @@ from plantline.sources.tables import Sources
 DEFAULT_AS_OF = "2026-04-26"
 
 
-def oee_daily(spark: SparkSession, source_dir: str, period=None, as_of=None) -> DataFrame:
-    s = Star(spark, source_dir)
+def star(spark: SparkSession, source_dir: str, warehouse=None):
+    """Facts derived from the sources, or read from a loaded warehouse."""
+    if warehouse is None:
+        return Star(spark, source_dir)
+    from plantline.sources.warehouse import Warehouse
+    return LoadedStar(Warehouse(spark, warehouse) if isinstance(warehouse, str) else warehouse)
+
+
+def oee_daily(spark: SparkSession, source_dir: str, period=None, as_of=None, warehouse=None) -> DataFrame:
+    s = star(spark, source_dir, warehouse)
     return A.oee_daily(s.fact_production, s.fact_quality, s.fact_downtime, period, as_of)
 
 
@@ -34,8 +42,8 @@ def filter_oee_daily(spark: SparkSession, source_dir: str, period=None, as_of=No
     return A.filter_oee_daily(oee_daily(spark, source_dir, period, as_of), line, shift, model)
 
 
-def defect_pareto(spark: SparkSession, source_dir: str, period=None, as_of=None) -> DataFrame:
-    s = Star(spark, source_dir)
+def defect_pareto(spark: SparkSession, source_dir: str, period=None, as_of=None, warehouse=None) -> DataFrame:
+    s = star(spark, source_dir, warehouse)
     return A.defect_pareto(s.fact_defect, s.dim_defect_type, period, as_of)
 
 
@@ -43,8 +51,9 @@ def top_defects(spark: SparkSession, source_dir: str, period=None, as_of=None, k
     return A.top_defects(defect_pareto(spark, source_dir, period, as_of), k)
 
 
-def schedule_adherence(spark: SparkSession, source_dir: str, period=None, as_of=None) -> DataFrame:
-    s = Star(spark, source_dir)
+def schedule_adherence(spark: SparkSession, source_dir: str, period=None, as_of=None,
+                       warehouse=None) -> DataFrame:
+    s = star(spark, source_dir, warehouse)
     return A.schedule_adherence(s.fact_production, s.dim_model, s.dim_line, s.dim_shift, period, as_of)
 
 
@@ -77,8 +86,8 @@ def timeline_segments(spark: SparkSession, source_dir: str, order_id=None) -> Da
     return A.timeline_segments(batch_timeline(spark, source_dir, order_id))
 
 
-def sensor_by_machine(spark: SparkSession, source_dir: str, date=None, metric=None) -> DataFrame:
-    return A.sensor_by_machine(Star(spark, source_dir).fact_sensor_named(), date, metric)
+def sensor_by_machine(spark: SparkSession, source_dir: str, date=None, metric=None, warehouse=None) -> DataFrame:
+    return A.sensor_by_machine(star(spark, source_dir, warehouse).fact_sensor_named(), date, metric)
 
 
 def sensor_history(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, lookback_days: int = 30,
@@ -100,8 +109,8 @@ def filter_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.filter_values(s.fact_production, s.dim_machine)
 
 
-def batch_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Star(spark, source_dir)
+def batch_features(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    s = star(spark, source_dir, warehouse)
     return X.batch_features(s.fact_production, s.fact_quality, s.fact_sensor_named())
 
 

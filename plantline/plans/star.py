@@ -99,3 +99,23 @@ class Star:
         m = self.dim_machine.select("machine_id", "machine_code")
         k = self.dim_metric.select("metric_id", "metric_name")
         return self.fact_sensor.join(m, "machine_id").join(k, "metric_id")
+
+
+class LoadedStar:
+    """The same accessors over a loaded warehouse: facts are read from
+    their ``date_id``-partitioned tables, so period filters prune folders."""
+
+    def __init__(self, warehouse):
+        self.wh = warehouse
+        self.spark = warehouse.spark
+
+    def __getattr__(self, name: str) -> DataFrame:
+        table = {"dim_model": "dim_battery_model"}.get(name, name)
+        if table.startswith(("dim_", "fact_")):
+            return self.wh.read(table)
+        raise AttributeError(name)
+
+    def fact_sensor_named(self) -> DataFrame:
+        m = self.wh.read("dim_machine").select("machine_id", "machine_code")
+        k = self.wh.read("dim_metric").select("metric_id", "metric_name")
+        return self.wh.read("fact_sensor").join(m, "machine_id").join(k, "metric_id")
