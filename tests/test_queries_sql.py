@@ -3,6 +3,7 @@ same source tables."""
 
 import decimal
 import math
+import os
 
 import duckdb
 import pytest
@@ -30,17 +31,25 @@ def _close(a, b):
     return a == b
 
 
-@pytest.fixture(scope="module")
-def duck(sf01):
-    con = duckdb.connect()
-    for t in SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf01}/{t}.parquet')")
-    return con
+_DUCKS = {}
 
 
+def duck_for(folder):
+    if folder not in _DUCKS:
+        con = duckdb.connect()
+        for t in SOURCE_TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        _DUCKS[folder] = con
+    return _DUCKS[folder]
+
+
+# "odd" is the small copy of the tables with NULLs, repeated rows and keys.
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", available())
-def test_query_matches_reference_sql(spark, sf01, duck, name):
-    df = getattr(A, name)(spark, sf01)
+def test_query_matches_reference_sql(spark, data_root, tables, name):
+    folder = os.path.join(data_root, tables)
+    duck = duck_for(folder)
+    df = getattr(A, name)(spark, folder)
     got = sorted((tuple(r) for r in df.collect()), key=_key)
     cur = duck.execute(reference_sql(name))
     cols = [d[0] for d in cur.description]
