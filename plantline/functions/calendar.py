@@ -80,7 +80,8 @@ def add_micros_sql(ts, micros) -> str:
 def seconds_between_truncated_sql(start, end) -> str:
     """Whole seconds between two times after truncating each to the second."""
     def floor_s(t):
-        return f"CAST(floor(CAST({epoch_micros_sql(t)} AS DECIMAL(20,0)) / 1000000) AS BIGINT)"
+        us = epoch_micros_sql(t)
+        return f"(({us} - pmod({us}, 1000000)) div 1000000)"
     return f"({floor_s(end)} - {floor_s(start)})"
 
 

@@ -27,6 +27,19 @@ def floor_div_sql(a, b) -> str:
     return f"CAST((({a}) - pmod({a}, {b})) / {b} AS {_D})"
 
 
+def floor_div_long_sql(a, b) -> str:
+    """Floor of ``a / b`` for BIGINT ``a`` and a positive BIGINT constant
+    ``b``, in long arithmetic (for hot per-row paths such as time slots)."""
+    a, b = f"CAST({sql(a)} AS BIGINT)", f"CAST({sql(b)} AS BIGINT)"
+    return f"(({a} - pmod({a}, {b})) div {b})"
+
+
+def floor_multiple_long_sql(a, b) -> str:
+    """Largest multiple of the positive constant ``b`` not above ``a``."""
+    a, b = f"CAST({sql(a)} AS BIGINT)", f"CAST({sql(b)} AS BIGINT)"
+    return f"({a} - pmod({a}, {b}))"
+
+
 def int_div(a, b) -> Column:
     """Floor of ``a / b`` for whole ``a`` and positive whole ``b``, as a long."""
     return F.expr(f"CAST({floor_div_sql(a, b)} AS BIGINT)")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantline.functions.calendar import epoch_micros_sql, micros_to_ts_sql
-from plantline.functions.numeric import floor_div_sql
+from plantline.functions.numeric import floor_multiple_long_sql
 from plantline.sources.tables import ts_literal
 
 LINE_MEASUREMENT = "line_telemetry"
@@ -31,7 +31,7 @@ def line_points(points: DataFrame, measurement: str = LINE_MEASUREMENT, named: b
 def window_start_of(ts: str, minutes: int):
     """Start of the epoch-aligned window of ``minutes`` holding column ``ts``."""
     w = minutes * 60_000_000
-    return F.expr(micros_to_ts_sql(f"CAST({floor_div_sql(epoch_micros_sql(ts), str(w))} AS BIGINT) * {w}"))
+    return F.expr(micros_to_ts_sql(floor_multiple_long_sql(epoch_micros_sql(ts), str(w))))
 
 
 def sensor_windows(points: DataFrame, minutes: int = WINDOW_MINUTES,
