@@ -105,8 +105,8 @@ def dim_date(spark: SparkSession, start: str = "2024-01-01", end: str = "2028-12
 def defect_levels(defect_types: DataFrame, steps_per_pass: int = 6) -> DataFrame:
     """Depth of every code in the defect tree, following parents upward.
 
-    Each row walks its ancestor chain by joins with the (small, broadcast)
-    code table, ``steps_per_pass`` steps per pass. A row ends at a root
+    Each row walks its ancestor chain by joins with the code table,
+    ``steps_per_pass`` steps per pass. A row ends at a root
     (level = steps + 1), at a parent that does not exist (NULL), or, after
     more steps than there are codes, inside a loop (NULL). One check job per
     pass decides whether another pass is needed; deeper trees checkpoint
@@ -118,7 +118,7 @@ def defect_levels(defect_types: DataFrame, steps_per_pass: int = 6) -> DataFrame
         F.lit(None).cast("int").alias("hierarchy_level"), F.lit(False).alias("done"))
     while True:
         for _ in range(steps_per_pass):
-            j = state.join(F.broadcast(nodes), F.col("cur") == F.col("__c"), "left")
+            j = state.join(nodes, F.col("cur") == F.col("__c"), "left")
             state = j.selectExpr(
                 "defect_code",
                 "CASE WHEN NOT done AND __c IS NOT NULL AND __p IS NOT NULL THEN __p ELSE cur END AS cur",
