@@ -9,17 +9,11 @@ from plantline.jobs.analytics import DEFAULT_AS_OF, sensor_history
 from plantline.jobs.warehouse import _wh
 from plantline.plans import forecast as FC
 from plantline.plans.dimensions import seed_dim_metric
-from plantline.sources.warehouse import ensure_checkpoint_dir
-
-
-def _history(spark, source_dir, as_of, lookback_days):
-    ensure_checkpoint_dir(spark)
-    # The history feeds a fit, a status join and a union; materialise it once.
-    return sensor_history(spark, source_dir, as_of, lookback_days).checkpoint(eager=True)
 
 
 def _fit(spark, source_dir, wh, as_of, lookback_days, min_points):
-    history = _history(spark, source_dir, as_of, lookback_days)
+    # The history feeds a fit, a status join and a union; materialise it once.
+    history = wh.materialize(sensor_history(spark, source_dir, as_of, lookback_days), "sensor_history")
     models = wh.overwrite(FC.fit_forecasts(history, min_points), "forecast_model")
     return history, models
 
