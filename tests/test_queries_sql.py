@@ -9,6 +9,9 @@ import duckdb
 import pytest
 
 from plantline.jobs import analytics as A
+from plantline.jobs import checks as C
+from plantline.jobs import sensors as S
+from plantline.jobs import warehouse as W
 from plantline.plans.reference import available, reference_sql
 from plantline.sources.schemas import SOURCE_TABLES
 
@@ -49,7 +52,8 @@ def duck_for(folder):
 def test_query_matches_reference_sql(spark, data_root, tables, name):
     folder = os.path.join(data_root, tables)
     duck = duck_for(folder)
-    df = getattr(A, name)(spark, folder)
+    job = next(getattr(m, name) for m in (A, W, S, C) if hasattr(m, name))
+    df = job(spark, folder)
     got = sorted((tuple(r) for r in df.collect()), key=_key)
     cur = duck.execute(reference_sql(name))
     cols = [d[0] for d in cur.description]
