@@ -317,3 +317,8 @@ def filter_values(fact_production: DataFrame, dim_machine: DataFrame) -> DataFra
     m = row_positions(machines, ["v"]).select(F.lit("machine_code").alias("kind"),
                                              F.col("v").alias("value"), "position")
     return o.unionByName(m)
+
+
+def available_metrics(dim_metric: DataFrame) -> DataFrame:
+    """The metric catalogue as the sensor page lists it, by id."""
+    return dim_metric.select("metric_id", "metric_name", "unit", "machine_code", "description").orderBy("metric_id")

@@ -66,3 +66,30 @@ def with_lineage(df: DataFrame, src_system: str, run_id: str, loaded_at: Column
         "run_id": F.lit(run_id).cast("string"),
         "loaded_at": loaded_at if loaded_at is not None else F.current_timestamp(),
     })
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Cast incoming columns to a declared schema.
+
+    Text timestamps with or without fractional seconds, ISO dates and
+    numbers in text become typed values; a value that does not parse
+    becomes NULL (``try_cast``) instead of failing the load. Numbers are
+    brought to the declared decimal precision. Columns missing from
+    ``df`` come back as typed NULLs; extra columns are dropped.
+    """
+    from pyspark.sql import types as T
+
+    cols = []
+    for f in schema.fields:
+        if f.name not in df.columns:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.DateType):
+            cols.append(F.expr(f"try_cast(`{f.name}` AS DATE)").alias(f.name))
+        elif isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
+            text = F.regexp_replace(c.cast("string"), "T", " ")
+            cols.append(F.try_to_timestamp(text).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name))
+    return df.select(*cols)
