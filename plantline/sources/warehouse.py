@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder named by ``spark.checkpoint.dir`` (or the
+    context's checkpoint folder when it was set programmatically)."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

@@ -6,7 +6,7 @@ import pytest
 
 from plantline.jobs import warehouse as W
 from plantline.plans.star import Star
-from plantline.sources.warehouse import Warehouse
+from plantline.sources.warehouse import Warehouse, shared_work_dir
 
 FACTS = ["fact_production", "fact_quality", "fact_defect", "fact_downtime", "fact_sensor"]
 
@@ -20,7 +20,7 @@ def snapshot(wh):
 
 
 def fresh(spark):
-    return Warehouse(spark, f"{spark.conf.get('spark.checkpoint.dir')}/loads-{uuid.uuid4().hex[:8]}")
+    return Warehouse(spark, f"{shared_work_dir(spark)}/loads-{uuid.uuid4().hex[:8]}")
 
 
 @pytest.fixture(scope="module")

@@ -4,7 +4,7 @@ import uuid
 
 from plantline.jobs import analytics as A
 from plantline.jobs import warehouse as W
-from plantline.sources.warehouse import Warehouse
+from plantline.sources.warehouse import Warehouse, shared_work_dir
 
 
 def plan(df):
@@ -25,7 +25,7 @@ def test_interval_analytics_avoid_nested_loops(spark, sf001):
 
 
 def test_period_filter_prunes_fact_partitions(spark, sf001):
-    wh = Warehouse(spark, f"{spark.conf.get('spark.checkpoint.dir')}/plans-{uuid.uuid4().hex[:8]}")
+    wh = Warehouse(spark, f"{shared_work_dir(spark)}/plans-{uuid.uuid4().hex[:8]}")
     W.load_fact_production(spark, sf001, warehouse=wh)
     W.load_fact_quality(spark, sf001, warehouse=wh)
     W.load_fact_downtime(spark, sf001, warehouse=wh)

@@ -5,11 +5,11 @@ import uuid
 from plantline.jobs import streams as T
 from plantline.jobs import warehouse as W
 from plantline.jobs.sensors import latest_readings
-from plantline.sources.warehouse import Warehouse
+from plantline.sources.warehouse import Warehouse, shared_work_dir
 
 
 def fresh(spark):
-    return Warehouse(spark, f"{spark.conf.get('spark.checkpoint.dir')}/streams-{uuid.uuid4().hex[:8]}")
+    return Warehouse(spark, f"{shared_work_dir(spark)}/streams-{uuid.uuid4().hex[:8]}")
 
 
 def rows(df):
