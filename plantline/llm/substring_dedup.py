@@ -230,9 +230,12 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_alike: float
         start = F.greatest(F.lit(0), F.col(char) - MARGIN)
         return [F.substring("text", start + 1, F.col(end) - start + 2 * MARGIN).alias(f"{side}passage"), (F.col(char) - start).alias(f"{side}skip"), start.alias(f"{side}from")]
 
-    here = chains.join(rows, "doc_id").select("doc_id", "first_id", "first_char", "first_end", *cut("", "char", "char_end"))
-    first = rows.withColumnRenamed("doc_id", "first_id")
-    both = here.join(first, "first_id").select("doc_id", "first_id", "passage", "skip", "from", *cut("first_", "first_char", "first_end"))
+    # Both joins read the same table under another name, so its texts are shuffled once.
+    own, other = rows.alias("own"), rows.alias("other")
+    here = chains.withColumnRenamed("doc_id", "id").join(own, F.col("id") == F.col("own.doc_id")).select(
+        "id", "first_id", "first_char", "first_end", *cut("", "char", "char_end"))
+    both = here.join(other, F.col("first_id") == F.col("other.doc_id")).select(
+        F.col("id").alias("doc_id"), "first_id", "passage", "skip", "from", *cut("first_", "first_char", "first_end"))
     return _align(both, kind, least_words, least_alike).distinct()
 
 
