@@ -130,3 +130,13 @@ def sensor_threshold_breaches(spark: SparkSession, source_dir: str) -> DataFrame
 
 def sample_completeness(spark: SparkSession, source_dir: str, expected: int = 900) -> DataFrame:
     return X.sample_completeness(Star(spark, source_dir).fact_sensor_named(), expected)
+
+
+def downtime_pareto(spark: SparkSession, source_dir: str, period=None, as_of=None, warehouse=None) -> DataFrame:
+    s = star(spark, source_dir, warehouse)
+    return A.downtime_pareto(s.fact_downtime, s.dim_machine, s.dim_line, period, as_of)
+
+
+def sensor_daily_profile(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, lookback_days: int = 30,
+                         machine_code=None, metric_name=None) -> DataFrame:
+    return A.sensor_daily_profile(sensor_history(spark, source_dir, as_of, lookback_days, machine_code, metric_name))

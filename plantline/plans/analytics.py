@@ -322,3 +322,29 @@ def filter_values(fact_production: DataFrame, dim_machine: DataFrame) -> DataFra
 def available_metrics(dim_metric: DataFrame) -> DataFrame:
     """The metric catalogue as the sensor page lists it, by id."""
     return dim_metric.select("metric_id", "metric_name", "unit", "machine_code", "description").orderBy("metric_id")
+
+
+def downtime_pareto(fact_downtime: DataFrame, dim_machine: DataFrame, dim_line: DataFrame,
+                    period: str | None = None, as_of=None) -> DataFrame:
+    """Unplanned stops and their minutes per reason, machine type and line, largest first.
+
+    Shares are rounded half to even on whole hundredths of a minute. The
+    total is a window over the groups, whose number the master data bound.
+    """
+    stops = in_period(fact_downtime, period, as_of).filter(F.col("is_planned") == "N")
+    rows = (stops.join(dim_machine.select("machine_id", "machine_type"), "machine_id")
+            .groupBy("reason_code", "machine_type", "line_id")
+            .agg(F.count(F.lit(1)).alias("stop_count"), F.coalesce(F.sum("duration_min"), F.lit(0)).cast("decimal(18,2)").alias("downtime_min"))
+            .join(dim_line.select("line_id", "line_name"), "line_id"))
+    part = (F.col("downtime_min") * 100).cast("decimal(18,0)")
+    total = F.sum(part).over(Window.partitionBy()).cast("decimal(18,0)")
+    share = F.when(total > 0, F.bround(part * 100 / total, 2).cast("double")).otherwise(0.0)
+    return rows.select("reason_code", "machine_type", "line_id", "line_name", "stop_count", "downtime_min",
+                       share.alias("pct_of_total")).orderBy(F.desc("downtime_min"), "reason_code", "machine_type", "line_id")
+
+
+def sensor_daily_profile(history: DataFrame) -> DataFrame:
+    """Mean and spread of each series' windows by hour of day."""
+    return history.groupBy("machine_code", "metric_name", F.hour("ds").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("n_windows"), F.avg("y").alias("mean_value"),
+        F.coalesce(F.stddev_samp("y"), F.lit(0.0)).alias("std_value")).orderBy("machine_code", "metric_name", "hour_of_day")
