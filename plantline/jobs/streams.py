@@ -12,11 +12,11 @@ from plantline.streaming import batch_status, fact_loads, latest_readings, senso
 
 
 def stream_sensor_windows(spark: SparkSession, source_dir: str, lateness: str = "1 hour",
-                          warehouse=None) -> DataFrame:
+                          warehouse=None, max_files: int | None = None) -> DataFrame:
     wh = _wh(spark, warehouse)
     src = Sources(spark, source_dir)
     dim_machine = wh.read("dim_machine") if wh.exists("dim_machine") else sync_dim_machine_into(spark, src, wh)[0]
-    facts = sensor_windows.run(spark, source_dir, wh, dim_machine, lateness)
+    facts = sensor_windows.run(spark, source_dir, wh, dim_machine, lateness, max_files)
     m = dim_machine.select("machine_id", "machine_code")
     from plantline.plans.dimensions import seed_dim_metric
     k = seed_dim_metric(spark).select("metric_id", "metric_name")
@@ -25,14 +25,14 @@ def stream_sensor_windows(spark: SparkSession, source_dir: str, lateness: str =
         "sample_count")
 
 
-def stream_batch_status(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+def stream_batch_status(spark: SparkSession, source_dir: str, warehouse=None, max_files: int | None = None) -> DataFrame:
     wh = _wh(spark, warehouse)
-    return batch_status.run(spark, source_dir, wh, Sources(spark, source_dir).production_batch)
+    return batch_status.run(spark, source_dir, wh, Sources(spark, source_dir).production_batch, max_files)
 
 
-def stream_latest_readings(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
-    return latest_readings.run(spark, source_dir, _wh(spark, warehouse))
+def stream_latest_readings(spark: SparkSession, source_dir: str, warehouse=None, max_files: int | None = None) -> DataFrame:
+    return latest_readings.run(spark, source_dir, _wh(spark, warehouse), max_files)
 
 
-def stream_fact_loads(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
-    return fact_loads.run(spark, source_dir, _wh(spark, warehouse))
+def stream_fact_loads(spark: SparkSession, source_dir: str, warehouse=None, max_files: int | None = None) -> DataFrame:
+    return fact_loads.run(spark, source_dir, _wh(spark, warehouse), max_files)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from plantline.operators.fold import fold_batch_status as fold
 from plantline.operators.intervals import point_in_interval
+from plantline.operators.lookup import missing_keys
 from plantline.operators.sensors import sensor_windows as window_points
 from plantline.plans import dimensions as D
 from plantline.plans import facts as P
 from plantline.sources.tables import Sources, with_lineage
-from plantline.sources.warehouse import Warehouse
+from plantline.sources.warehouse import Warehouse, with_part
 
 OPERATIONAL_SOURCE = "operational"
 TELEMETRY_SOURCE = "telemetry"
@@ -228,20 +229,33 @@ class UnknownSensorNames(ValueError):
     """Telemetry carries machine codes or metric names the dimensions lack."""
 
 
+def require_known_names(src: Sources, wh: Warehouse, dim_metric: DataFrame, start, end) -> None:
+    """Raise, before anything is written, when telemetry of the range has a
+    name that the dimensions lack; the error lists every such name."""
+    dim_machine = _existing(wh, "dim_machine")
+    if dim_machine is None:
+        dim_line = _existing(wh, "dim_line")
+        dim_line = D.sync_dim_line(src.production_line, None)[0] if dim_line is None else dim_line
+        dim_machine = D.sync_dim_machine(src.machine, dim_line, None)[0]
+    names = P.staged_sensor_windows(src.sensor_points, start, end).select("machine_code", "metric_name").distinct()
+    bad_m = missing_keys(names, dim_machine, "machine_code", "machine_code").orderBy("machine_code").collect()
+    bad_k = missing_keys(names, dim_metric, "metric_name", "metric_name").orderBy("metric_name").collect()
+    if bad_m or bad_k:
+        raise UnknownSensorNames(f"unknown machine codes {[r[0] for r in bad_m]}; "
+                                 f"unknown metric names {[r[0] for r in bad_k]}")
+
+
 def stage_sensor_windows(spark, src: Sources, wh: Warehouse, start, end, on_unknown, src_system, run_id):
-    dim_machine = wh.read("dim_machine") if wh.exists("dim_machine") else sync_dim_machine_into(spark, src, wh)[0]
     dim_metric = D.seed_dim_metric(spark)
+    if on_unknown == "fail":
+        require_known_names(src, wh, dim_metric, start, end)
+    dim_machine = wh.read("dim_machine") if wh.exists("dim_machine") else sync_dim_machine_into(spark, src, wh)[0]
     windows = wh.materialize(P.staged_sensor_windows(src.sensor_points, start, end), "sensor_windows")
     known, unknown = P.split_known_names(windows, dim_machine, dim_metric)
-    if on_unknown == "fail":
-        bad_m = [r[0] for r in unknown.join(dim_machine.select("machine_code"), "machine_code", "left_anti")
-                 .select("machine_code").distinct().limit(50).collect()]
-        bad_k = [r[0] for r in unknown.join(dim_metric.select("metric_name"), "metric_name", "left_anti")
-                 .select("metric_name").distinct().limit(50).collect()]
-        if bad_m or bad_k:
-            raise UnknownSensorNames(f"unknown machine codes {bad_m}; unknown metric names {bad_k}")
-    else:
-        wh.overwrite(with_lineage(unknown, src_system, run_id), "rej_sensor_agg")
+    if on_unknown != "fail":
+        keys = ["machine_code", "metric_name", "window_start"]
+        wh.replace_by_key("rej_sensor_agg", with_part(with_lineage(unknown, src_system, run_id), *keys), keys,
+                          delete_keys=windows, partition_by="part")
     return _stage(wh, "stg_sensor_agg", known, src_system, run_id)
 
 
@@ -253,12 +267,15 @@ def extract_sensor_windows(spark: SparkSession, source_dir: str, start=LOAD_STAR
                                 on_unknown, src_system, run_id)
 
 
+def extract_known_sensor_windows(spark: SparkSession, source_dir: str, start=LOAD_START, end=LOAD_END,
+                                 warehouse=None) -> DataFrame:
+    """Stage the windows of known names and set those of unknown names aside in ``rej_sensor_agg``."""
+    return extract_sensor_windows(spark, source_dir, start, end, "quarantine", warehouse=warehouse)
+
+
 # --------------------------------------------------------------------------- fact loads
 
 def _dims(spark, src: Sources, wh: Warehouse):
-    cached = getattr(wh, "_dims_cache", None)
-    if cached is not None:
-        return cached
     if not wh.exists("dim_line"):
         sync_dim_line_into(spark, src, wh)
     if not wh.exists("dim_battery_model"):
@@ -268,9 +285,8 @@ def _dims(spark, src: Sources, wh: Warehouse):
     if not wh.exists("dim_defect_type"):
         wh.overwrite(D.build_dim_defect_type(spark, src.defect_type), "dim_defect_type")
     seed_dimensions(spark, wh)
-    wh._dims_cache = {n: wh.read(n) for n in ("dim_line", "dim_battery_model", "dim_machine", "dim_defect_type",
-                                              "dim_metric", "dim_shift")}
-    return wh._dims_cache
+    return {n: wh.read(n) for n in ("dim_line", "dim_battery_model", "dim_machine", "dim_defect_type", "dim_metric",
+                                    "dim_shift")}
 
 
 def load_production(spark, src: Sources, wh: Warehouse, staged: DataFrame) -> DataFrame:
@@ -280,7 +296,8 @@ def load_production(spark, src: Sources, wh: Warehouse, staged: DataFrame) -> Da
                                staged.select("order_id"))
     P.check_production_keys(rows, d["dim_line"], d["dim_battery_model"])
     facts, rejects = P.build_fact_production(rows, d["dim_line"], d["dim_battery_model"])
-    wh.overwrite(rejects, "rej_fact_production")
+    wh.replace_by_key("rej_fact_production", with_part(rejects, "batch_id"), ["batch_id"],
+                      delete_keys=rows.select("batch_id"), partition_by="part")
     return wh.replace_by_key("fact_production", facts.select(*P.PRODUCTION_COLUMNS), ["batch_src_id"])
 
 

@@ -18,7 +18,7 @@ def missing_keys(df: DataFrame, dim: DataFrame, left_on: str, right_on: str) ->
 
 def require_keys(df: DataFrame, dim: DataFrame, left_on: str, right_on: str, what: str) -> None:
     """Raise before anything is written when a key has no dimension row."""
-    bad = [r[0] for r in missing_keys(df, dim, left_on, right_on).limit(20).collect()]
+    bad = [r[0] for r in missing_keys(df, dim, left_on, right_on).collect()]
     if bad:
         raise UnknownKeyError(f"unknown {what}: {bad}")
 

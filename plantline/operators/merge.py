@@ -76,20 +76,3 @@ def merge_dimension(
         F.count_if(F.col("__matched_t") & F.col("__matched_s")).cast("bigint").alias("updated"),
     )
     return merged, stats
-
-
-def insert_missing(target: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
-    """Insert-only merge: add ``rows`` whose key the target lacks."""
-    return target.unionByName(rows.join(target.select(*key), key, "left_anti"))
-
-
-def replace_rows(target: DataFrame, rows: DataFrame, keys: list[str],
-                 delete_keys: DataFrame | None = None) -> DataFrame:
-    """Delete target rows with a staged key, then add ``rows``.
-
-    With ``delete_keys`` the deletion covers those keys even when no
-    replacement row exists, so a group emptied at the source is emptied here.
-    """
-    if delete_keys is None:
-        delete_keys = rows.select(*keys)
-    return target.join(delete_keys.select(*keys).distinct(), keys, "left_anti").unionByName(rows)

@@ -52,12 +52,12 @@ DIM_METRIC_SCHEMA = T.StructType([
 # (None: reported by every machine), normal range, critical threshold and
 # description. Names must equal the metric names in telemetry exactly.
 METRIC_CATALOGUE = [
-    (1, "temperature_c", "celsius", None, 25, 70, 80, "Furnace temperature reading"),
-    (2, "machine_state_num", "binary", None, 0, 1, None, "Run/idle indicator (0=idle, 1=running)"),
-    (3, "cycle_count", "count", None, 0, 900, None, "Cycle count per 15-min window"),
-    (4, "vibration_g", "g-force", None, 0, 3, 5, "Vibration RMS amplitude"),
-    (5, "current_a", "ampere", None, 0, 50, 60, "Welding current"),
-    (6, "voltage_v", "volt", None, 220, 240, 250, "Welding voltage"),
+    (1, "temperature_c", "celsius", None, 25, 70, 80, "Temperature at the machine"),
+    (2, "machine_state_num", "binary", None, 0, 1, None, "1 while the machine runs, else 0"),
+    (3, "cycle_count", "count", None, 0, 900, None, "Running counter of work cycles"),
+    (4, "vibration_g", "g-force", None, 0, 3, 5, "Strength of vibration, in multiples of gravity"),
+    (5, "current_a", "ampere", None, 0, 50, 60, "Current drawn by the welder"),
+    (6, "voltage_v", "volt", None, 220, 240, 250, "Voltage across the welder"),
 ]
 
 METRIC_NAMES = [m[1] for m in METRIC_CATALOGUE]
@@ -221,19 +221,3 @@ def sync_dim_machine(machines: DataFrame, dim_line: DataFrame, existing: DataFra
         update_cols=[c for c in cols if c not in ("machine_id", "machine_src_id")],
         insert_only_cols=[], columns=cols,
     )
-
-
-def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def dims_from_empty(spark: SparkSession, src) -> dict[str, DataFrame]:
-    """All dimensions built from empty, lazily, from the source tables."""
-    dim_line, _ = sync_dim_line(src.production_line, None)
-    dim_model, _ = sync_dim_battery_model(src.battery_model, None)
-    dim_machine, _ = sync_dim_machine(src.machine, dim_line, None)
-    return {
-        "dim_line": dim_line, "dim_battery_model": dim_model, "dim_machine": dim_machine,
-        "dim_metric": seed_dim_metric(spark), "dim_shift": dim_shift(spark),
-        "dim_defect_type": build_dim_defect_type(spark, src.defect_type),
-    }

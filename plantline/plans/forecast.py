@@ -74,6 +74,8 @@ def fit_series(y: np.ndarray, t_days: np.ndarray) -> list[float]:
     resid = y - fitted
     alpha = (1 - INTERVAL) / 2
     q_lo, q_hi = (float(np.quantile(resid, alpha)), float(np.quantile(resid, 1 - alpha))) if len(resid) else (0.0, 0.0)
+    # Rare dips or peaks shift the residuals so far that both quantiles can lie on one side.
+    q_lo, q_hi = min(q_lo, 0.0), max(q_hi, 0.0)
     return ([float(len(cps))] + [float(c) for c in cps] + [float(len(coef))] + [float(c) for c in coef]
             + [mu, scale, q_lo, q_hi, float(np.min(y)), float(np.max(y))])
 

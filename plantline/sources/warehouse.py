@@ -40,6 +40,14 @@ def _balanced(df: DataFrame, partition_by: str | None) -> DataFrame:
     return df.hint("rebalance", partition_by) if partition_by else df.hint("rebalance")
 
 
+STATE_PARTS = 16
+
+
+def with_part(df: DataFrame, *keys: str) -> DataFrame:
+    """Add a hash partition column for keyed state tables."""
+    return df.withColumn("part", F.pmod(F.xxhash64(*keys), F.lit(STATE_PARTS)).cast("int"))
+
+
 class Warehouse:
     """Named Parquet tables under ``root``."""
 
@@ -88,6 +96,9 @@ class Warehouse:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(table))
         self._remember(table, df, partition_by)
+        if partition_by and not self._load(table).inputFiles():
+            # Without rows there is no partition, and so no file that tells a later reader the columns.
+            self.spark.createDataFrame([], self._schemas[table]).coalesce(1).write.mode("overwrite").parquet(self.path(table))
         return self._load(table).select(*df.columns)
 
     def _remember(self, table: str, df: DataFrame, partition_by: str | None) -> None:

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantline.operators.fold import apply_partials, event_partials, merge_partials
-from plantline.sources.warehouse import Warehouse
-from plantline.streaming.common import read_stream, run_available, with_part
+from plantline.sources.warehouse import Warehouse, with_part
+from plantline.streaming.common import read_stream, run_available
 
 STATE = "batch_status_state"
 

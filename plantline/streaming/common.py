@@ -3,31 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plantline.sources.schemas import SOURCE_SCHEMAS
 from plantline.sources.tables import source_path
 
-STATE_PARTS = 16
-
-
 def read_stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """A source table read as a stream of arriving files, with its declared schema."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+    schema = SOURCE_SCHEMAS[table]
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    path = source_path(source_dir, table)
-    # A table is either a folder of files or a single file in the source
-    # folder; the file stream source watches folders, so a single file is
-    # selected from its folder by name.
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    return (reader.option("pathGlobFilter", name).option("recursiveFileLookup", "false")
-            .parquet(source_dir.rstrip("/")))
-
-
-def with_part(df: DataFrame, *keys: str) -> DataFrame:
-    """Add a hash partition column for keyed state tables."""
-    return df.withColumn("part", F.pmod(F.xxhash64(*keys), F.lit(STATE_PARTS)).cast("int"))
+    path = source_path(source_dir, table).rstrip("/")
+    name = path.rsplit("/", 1)[-1]
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) != 1 or not files[0].endswith(f"/{name}"):
+        return reader.parquet(path)
+    # The file stream source watches folders, so a table that is a single
+    # file is selected from its folder by name.
+    return reader.option("pathGlobFilter", name).option("recursiveFileLookup", "false").parquet(source_dir.rstrip("/"))
 
 
 def run_available(query_builder, checkpoint: str):

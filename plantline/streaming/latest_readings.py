@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.operators.sensors import LINE_MEASUREMENT, latest_readings
-from plantline.sources.warehouse import Warehouse
-from plantline.streaming.common import read_stream, run_available, with_part
+from plantline.sources.warehouse import Warehouse, with_part
+from plantline.streaming.common import read_stream, run_available
 
 SERIES = ["machine_code", "metric_name"]
 

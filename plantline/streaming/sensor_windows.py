@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from plantline.operators.sensors import LINE_MEASUREMENT, window_start_of
 from plantline.plans import facts as P
 from plantline.plans.dimensions import seed_dim_metric
-from plantline.sources.warehouse import Warehouse
-from plantline.streaming.common import read_stream, run_available, with_part
+from plantline.sources.warehouse import Warehouse, with_part
+from plantline.streaming.common import read_stream, run_available
 
 KEYS = ["machine_code", "metric_name", "window_start"]
 

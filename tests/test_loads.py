@@ -53,3 +53,22 @@ def test_loaded_facts_equal_lazy_star(spark, sf001, whole):
     for name, df in lazy.items():
         df = df.drop("loaded_at")
         assert sorted((tuple(r) for r in df.select(*sorted(df.columns)).collect()), key=repr) == first[name], name
+
+
+def test_sync_between_loads_and_an_empty_first_window(spark, sf001):
+    wh = fresh(spark)
+    W.load_all_facts(spark, sf001, "2019-01-01", "2019-01-02", warehouse=wh)
+    assert Warehouse(spark, wh.root).read("fact_production").count() == 0
+    W.load_fact_production(spark, sf001, "2026-03-01", "2026-03-20", warehouse=wh)
+    W.sync_dimensions(spark, sf001, warehouse=wh)
+    W.load_fact_production(spark, sf001, "2026-03-20", "2026-06-01", warehouse=wh)
+    assert Warehouse(spark, wh.root).read("fact_production").count() == Star(spark, sf001).fact_production.count()
+
+
+def test_unknown_sensor_names_write_nothing(spark, sf001):
+    wh = fresh(spark)
+    with pytest.raises(W.UnknownSensorNames, match="L99-TEST-9.*humidity_pct"):
+        W.extract_sensor_windows(spark, sf001, warehouse=wh)
+    assert not any(Warehouse(spark, wh.root).exists(t) for t in ("dim_machine", "dim_line", "stg_sensor_agg"))
+    assert W.extract_known_sensor_windows(spark, sf001, warehouse=wh).count() > 0
+    assert Warehouse(spark, wh.root).read("rej_sensor_agg").count() > 0

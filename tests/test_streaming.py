@@ -37,3 +37,15 @@ def test_stream_sensor_windows_equal_full_range_extract(spark, sf001):
     want = W.extract_sensor_windows(spark, sf001, start="2000-01-01", end="2100-01-01", on_unknown="quarantine",
                                     warehouse=fresh(spark)).select(*got.columns)
     assert rows(got) == rows(want)
+
+
+def test_streams_over_a_folder_of_files_equal_batch(spark, sf001, tmp_path):
+    """A table of several files, read one at a time, then replayed from the checkpoint."""
+    for table in ("batch_status_event", "sensor_points", "production_batch", "machine", "production_line"):
+        files = 3 if table in ("batch_status_event", "sensor_points") else 1
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(files).write.parquet(str(tmp_path / f"{table}.parquet"))
+    folder, wh = str(tmp_path), fresh(spark)
+    for _ in range(2):
+        assert rows(T.stream_batch_status(spark, folder, warehouse=wh, max_files=1)) == rows(W.fold_batch_status(spark, sf001))
+    got = T.stream_latest_readings(spark, folder, warehouse=wh, max_files=1)
+    assert rows(got) == rows(latest_readings(spark, sf001, since=None))
