@@ -52,7 +52,8 @@ def shift_id(ts) -> Column:
 
 
 def micros_between_sql(start, end) -> str:
-    return f"timestampdiff(MICROSECOND, {sql(start)}, {sql(end)})"
+    # timestampdiff would read both times in the session's zone, where some don't exist.
+    return f"CAST(CAST(CAST({sql(end)} - {sql(start)} AS INTERVAL SECOND) AS DECIMAL(20,6)) * 1000000 AS BIGINT)"
 
 
 def micros_between(start, end) -> Column:
@@ -61,7 +62,7 @@ def micros_between(start, end) -> Column:
 
 
 def epoch_micros_sql(ts) -> str:
-    return f"timestampdiff(MICROSECOND, {EPOCH_SQL}, {sql(ts)})"
+    return micros_between_sql(EPOCH_SQL, ts)
 
 
 def epoch_micros(ts) -> Column:

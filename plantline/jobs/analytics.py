@@ -3,12 +3,14 @@ star schema lazily and return the query's DataFrame."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plantline.plans import analytics as A
 from plantline.plans import features as X
 from plantline.plans.dimensions import METRIC_NAMES
-from plantline.plans.star import LoadedStar, Star
+from plantline.plans.star import SENSOR_LOAD_END, SENSOR_LOAD_START, LoadedStar, Star
 from plantline.sources.tables import Sources
 
 # Reporting date the forecast pages use unless told otherwise: the last
@@ -16,10 +18,14 @@ from plantline.sources.tables import Sources
 DEFAULT_AS_OF = "2026-04-26"
 
 
-def star(spark: SparkSession, source_dir: str, warehouse=None):
-    """Facts derived from the sources, or read from a loaded warehouse."""
+def star(spark: SparkSession, source_dir: str, warehouse=None, start=SENSOR_LOAD_START, end=SENSOR_LOAD_END):
+    """Facts derived from the sources, or read from a loaded warehouse.
+
+    ``start`` and ``end`` bound the telemetry read from the sources; a
+    warehouse gives all that was loaded into it.
+    """
     if warehouse is None:
-        return Star(spark, source_dir)
+        return Star(spark, source_dir, start, end)
     from plantline.sources.warehouse import Warehouse
     return LoadedStar(Warehouse(spark, warehouse) if isinstance(warehouse, str) else warehouse)
 
@@ -86,13 +92,23 @@ def timeline_segments(spark: SparkSession, source_dir: str, order_id=None) -> Da
     return A.timeline_segments(batch_timeline(spark, source_dir, order_id))
 
 
-def sensor_by_machine(spark: SparkSession, source_dir: str, date=None, metric=None, warehouse=None) -> DataFrame:
-    return A.sensor_by_machine(star(spark, source_dir, warehouse).fact_sensor_named(), date, metric)
+def _days(last, n: int = 1) -> tuple[dt.date, dt.date]:
+    """The range of the ``n`` dates ending with ``last``, as ``[start, end)``."""
+    end = dt.date.fromisoformat(str(last)[:10]) + dt.timedelta(days=1)
+    return end - dt.timedelta(days=n), end
+
+
+def sensor_by_machine(spark: SparkSession, source_dir: str, date=None, metric=None, warehouse=None,
+                      start=SENSOR_LOAD_START, end=SENSOR_LOAD_END) -> DataFrame:
+    if date is not None:
+        start, end = _days(date)
+    return A.sensor_by_machine(star(spark, source_dir, warehouse, start, end).fact_sensor_named(), date, metric)
 
 
 def sensor_history(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, lookback_days: int = 30,
-                   machine_code=None, metric_name=None) -> DataFrame:
-    return A.sensor_history(Star(spark, source_dir).fact_sensor_named(), as_of, lookback_days,
+                   machine_code=None, metric_name=None, warehouse=None) -> DataFrame:
+    s = star(spark, source_dir, warehouse, *_days(as_of, lookback_days))
+    return A.sensor_history(s.fact_sensor_named(), as_of, lookback_days,
                             machine_code, metric_name)
 
 
@@ -109,27 +125,32 @@ def filter_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.filter_values(s.fact_production, s.dim_machine)
 
 
-def batch_features(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
-    s = star(spark, source_dir, warehouse)
+def batch_features(spark: SparkSession, source_dir: str, warehouse=None, start=SENSOR_LOAD_START,
+                   end=SENSOR_LOAD_END) -> DataFrame:
+    s = star(spark, source_dir, warehouse, start, end)
     return X.batch_features(s.fact_production, s.fact_quality, s.fact_sensor_named())
 
 
-def defect_rate_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.defect_rate_by_model(batch_features(spark, source_dir))
+def defect_rate_by_model(spark: SparkSession, source_dir: str, warehouse=None, start=SENSOR_LOAD_START,
+                         end=SENSOR_LOAD_END) -> DataFrame:
+    return X.defect_rate_by_model(batch_features(spark, source_dir, warehouse, start, end))
 
 
-def batch_sensor_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Star(spark, source_dir)
+def batch_sensor_overlap(spark: SparkSession, source_dir: str, warehouse=None, start=SENSOR_LOAD_START,
+                         end=SENSOR_LOAD_END) -> DataFrame:
+    s = star(spark, source_dir, warehouse, start, end)
     return X.batch_sensor_overlap(s.fact_production, s.fact_sensor_named(), METRIC_NAMES)
 
 
-def sensor_threshold_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Star(spark, source_dir)
+def sensor_threshold_breaches(spark: SparkSession, source_dir: str, warehouse=None, start=SENSOR_LOAD_START,
+                              end=SENSOR_LOAD_END) -> DataFrame:
+    s = star(spark, source_dir, warehouse, start, end)
     return X.sensor_threshold_breaches(s.fact_sensor_named(), s.dim_metric)
 
 
-def sample_completeness(spark: SparkSession, source_dir: str, expected: int = 900) -> DataFrame:
-    return X.sample_completeness(Star(spark, source_dir).fact_sensor_named(), expected)
+def sample_completeness(spark: SparkSession, source_dir: str, expected: int = 900, warehouse=None,
+                        start=SENSOR_LOAD_START, end=SENSOR_LOAD_END) -> DataFrame:
+    return X.sample_completeness(star(spark, source_dir, warehouse, start, end).fact_sensor_named(), expected)
 
 
 def downtime_pareto(spark: SparkSession, source_dir: str, period=None, as_of=None, warehouse=None) -> DataFrame:
@@ -138,5 +159,6 @@ def downtime_pareto(spark: SparkSession, source_dir: str, period=None, as_of=Non
 
 
 def sensor_daily_profile(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, lookback_days: int = 30,
-                         machine_code=None, metric_name=None) -> DataFrame:
-    return A.sensor_daily_profile(sensor_history(spark, source_dir, as_of, lookback_days, machine_code, metric_name))
+                         machine_code=None, metric_name=None, warehouse=None) -> DataFrame:
+    return A.sensor_daily_profile(
+        sensor_history(spark, source_dir, as_of, lookback_days, machine_code, metric_name, warehouse))

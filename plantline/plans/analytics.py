@@ -286,25 +286,14 @@ def sensor_history(fact_sensor_named: DataFrame, as_of, lookback_days: int = 30,
 def metrics_for_machine(machines: DataFrame, dim_metric: DataFrame) -> DataFrame:
     """Per machine: metrics assigned to it plus those shared by all machines.
 
-    Assigned metrics are an equi-join on the code. Shared metrics (NULL
-    code) pair with every machine; they come from the metric catalogue, a
-    seeded table of a handful of rows, so they are collected (size checked)
-    and attached as a literal array instead of a cartesian join.
+    Each machine looks up its own code and NULL, the code of shared metrics,
+    so one null-safe equi-join finds both.
     """
-    m = machines.select("machine_code").distinct()
-    assigned = m.join(dim_metric.filter(F.col("machine_code").isNotNull())
-                      .select("machine_code", "metric_id", "metric_name", "unit"), "machine_code")
-    shared_rows = dim_metric.filter(F.col("machine_code").isNull()).select(
-        "metric_id", "metric_name", "unit").limit(10_001).collect()
-    if len(shared_rows) > 10_000:
-        raise ValueError("metric catalogue too large to attach as shared metrics")
-    if not shared_rows:
-        return assigned
-    arr = F.array(*[F.struct(F.lit(r[0]).cast("bigint").alias("metric_id"),
-                             F.lit(r[1]).cast("string").alias("metric_name"),
-                             F.lit(r[2]).cast("string").alias("unit")) for r in shared_rows])
-    shared = m.select("machine_code", F.inline(arr))
-    return assigned.unionByName(shared)
+    codes = machines.select("machine_code").distinct().select(
+        "machine_code", F.explode(F.array_distinct(F.array("machine_code", F.lit(None)))).alias("assigned_to"))
+    metrics = dim_metric.select(F.col("machine_code").alias("metric_of"), "metric_id", "metric_name", "unit")
+    return codes.join(metrics, F.col("assigned_to").eqNullSafe(F.col("metric_of"))).select(
+        "machine_code", "metric_id", "metric_name", "unit")
 
 
 def filter_values(fact_production: DataFrame, dim_machine: DataFrame) -> DataFrame:

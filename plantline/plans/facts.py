@@ -356,12 +356,14 @@ SENSOR_COLUMNS = [
 ]
 
 
-def build_fact_sensor(windows: DataFrame, dim_machine: DataFrame, dim_metric: DataFrame) -> DataFrame:
-    """Sensor facts: machine by code and metric by name, unknowns dropped."""
+def build_fact_sensor(windows: DataFrame, dim_machine: DataFrame, dim_metric: DataFrame,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """Sensor facts: machine by code and metric by name, unknowns dropped.
+    Window columns named in ``keep`` stay beside the fact's own."""
     w = lookup(windows, dim_machine, "machine_code", "machine_code", {"machine_id": "machine_id"})
     w = lookup(w, dim_metric, "metric_name", "metric_name", {"metric_id": "metric_id"})
     return w.selectExpr(
         "xxhash64(machine_id, metric_id, window_start) AS sensor_id", f"{date_key_sql('window_start')} AS date_id",
         "machine_id", "metric_id", "window_start", "window_end", "avg_value", "min_value", "max_value",
-        "sample_count", "current_timestamp() AS loaded_at",
+        "sample_count", "current_timestamp() AS loaded_at", *keep,
     )

@@ -94,11 +94,10 @@ class Star:
         return facts.build_fact_sensor(self.sensor_windows, self.dim_machine, self.dim_metric)
 
     def fact_sensor_named(self) -> DataFrame:
-        """Sensor facts with machine codes and metric names attached."""
-        from pyspark.sql import functions as F
-        m = self.dim_machine.select("machine_id", "machine_code")
-        k = self.dim_metric.select("metric_id", "metric_name")
-        return self.fact_sensor.join(m, "machine_id").join(k, "metric_id")
+        """Sensor facts with their machine codes and metric names, on which
+        filters reach the telemetry scan."""
+        return facts.build_fact_sensor(self.sensor_windows, self.dim_machine, self.dim_metric,
+                                       keep=("machine_code", "metric_name"))
 
 
 class LoadedStar:

@@ -11,10 +11,8 @@ from pyspark.sql import types as T
 
 def iso_time(c: str):
     """'YYYY-MM-DDTHH:MM:SS' plus '.ffffff' when the microseconds are not 0."""
-    base = F.date_format(F.col(c), "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(F.col(c), "SSSSSS")
-    return F.when(F.col(c).isNull(), F.lit(None)).when(frac == "000000", base).otherwise(
-        F.concat(base, F.lit("."), frac))
+    text = F.replace(F.col(c).cast("string"), F.lit(" "), F.lit("T"))
+    return F.when(F.contains(text, F.lit(".")), F.rpad(text, 26, "0")).otherwise(text)
 
 
 def json_objects(df: DataFrame, key: str) -> DataFrame:
