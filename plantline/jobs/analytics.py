@@ -35,17 +35,17 @@ def oee_daily(spark: SparkSession, source_dir: str, period=None, as_of=None, war
     return A.oee_daily(s.fact_production, s.fact_quality, s.fact_downtime, period, as_of)
 
 
-def oee_summary(spark: SparkSession, source_dir: str, period=None, as_of=None) -> DataFrame:
-    return A.oee_summary(oee_daily(spark, source_dir, period, as_of))
+def oee_summary(spark: SparkSession, source_dir: str, period=None, as_of=None, warehouse=None) -> DataFrame:
+    return A.oee_summary(oee_daily(spark, source_dir, period, as_of, warehouse))
 
 
-def oee_trend(spark: SparkSession, source_dir: str, period=None, as_of=None) -> DataFrame:
-    return A.oee_trend(oee_daily(spark, source_dir, period, as_of))
+def oee_trend(spark: SparkSession, source_dir: str, period=None, as_of=None, warehouse=None) -> DataFrame:
+    return A.oee_trend(oee_daily(spark, source_dir, period, as_of, warehouse))
 
 
 def filter_oee_daily(spark: SparkSession, source_dir: str, period=None, as_of=None,
-                     line=None, shift=None, model=None) -> DataFrame:
-    return A.filter_oee_daily(oee_daily(spark, source_dir, period, as_of), line, shift, model)
+                     line=None, shift=None, model=None, warehouse=None) -> DataFrame:
+    return A.filter_oee_daily(oee_daily(spark, source_dir, period, as_of, warehouse), line, shift, model)
 
 
 def defect_pareto(spark: SparkSession, source_dir: str, period=None, as_of=None, warehouse=None) -> DataFrame:
@@ -53,8 +53,9 @@ def defect_pareto(spark: SparkSession, source_dir: str, period=None, as_of=None,
     return A.defect_pareto(s.fact_defect, s.dim_defect_type, period, as_of)
 
 
-def top_defects(spark: SparkSession, source_dir: str, period=None, as_of=None, k: int = 10) -> DataFrame:
-    return A.top_defects(defect_pareto(spark, source_dir, period, as_of), k)
+def top_defects(spark: SparkSession, source_dir: str, period=None, as_of=None, k: int = 10,
+                warehouse=None) -> DataFrame:
+    return A.top_defects(defect_pareto(spark, source_dir, period, as_of, warehouse), k)
 
 
 def schedule_adherence(spark: SparkSession, source_dir: str, period=None, as_of=None,
@@ -64,8 +65,9 @@ def schedule_adherence(spark: SparkSession, source_dir: str, period=None, as_of=
 
 
 def filter_adherence(spark: SparkSession, source_dir: str, period=None, as_of=None,
-                     status=None, line=None, shift=None, model=None) -> DataFrame:
-    return A.filter_adherence(schedule_adherence(spark, source_dir, period, as_of), status, line, shift, model)
+                     status=None, line=None, shift=None, model=None, warehouse=None) -> DataFrame:
+    rows = schedule_adherence(spark, source_dir, period, as_of, warehouse)
+    return A.filter_adherence(rows, status, line, shift, model)
 
 
 def adherence_summary(spark: SparkSession, source_dir: str, **selectors) -> DataFrame:
@@ -84,12 +86,12 @@ def worst_batches(spark: SparkSession, source_dir: str, k: int = 50, **selectors
     return A.worst_batches(filter_adherence(spark, source_dir, **selectors), k)
 
 
-def batch_timeline(spark: SparkSession, source_dir: str, order_id=None) -> DataFrame:
-    return A.batch_timeline(Star(spark, source_dir).fact_production, order_id)
+def batch_timeline(spark: SparkSession, source_dir: str, order_id=None, warehouse=None) -> DataFrame:
+    return A.batch_timeline(star(spark, source_dir, warehouse).fact_production, order_id)
 
 
-def timeline_segments(spark: SparkSession, source_dir: str, order_id=None) -> DataFrame:
-    return A.timeline_segments(batch_timeline(spark, source_dir, order_id))
+def timeline_segments(spark: SparkSession, source_dir: str, order_id=None, warehouse=None) -> DataFrame:
+    return A.timeline_segments(batch_timeline(spark, source_dir, order_id, warehouse))
 
 
 def _days(last, n: int = 1) -> tuple[dt.date, dt.date]:
@@ -120,8 +122,8 @@ def metrics_for_machine(spark: SparkSession, source_dir: str, machine_code=None)
     return A.metrics_for_machine(machines, s.dim_metric)
 
 
-def filter_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Star(spark, source_dir)
+def filter_values(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    s = star(spark, source_dir, warehouse)
     return A.filter_values(s.fact_production, s.dim_machine)
 
 

@@ -4,6 +4,7 @@ import uuid
 
 import pytest
 
+from plantline.jobs import analytics as A
 from plantline.jobs import warehouse as W
 from plantline.plans.star import Star
 from plantline.sources.warehouse import Warehouse, shared_work_dir
@@ -55,6 +56,17 @@ def test_loaded_facts_equal_lazy_star(spark, sf001, whole):
         assert sorted((tuple(r) for r in df.select(*sorted(df.columns)).collect()), key=repr) == first[name], name
 
 
+@pytest.mark.parametrize("job", [
+    A.oee_summary, A.oee_trend, A.filter_oee_daily, A.top_defects, A.adherence_summary, A.batch_timeline,
+    A.timeline_segments, A.filter_values, A.downtime_pareto, A.sensor_by_machine, A.sensor_history,
+    A.sensor_threshold_breaches, A.sample_completeness, A.defect_rate_by_model, A.batch_sensor_overlap])
+def test_jobs_over_loaded_facts_equal_those_over_sources(spark, sf001, whole, job):
+    loaded, derived = job(spark, sf001, warehouse=whole[0]), job(spark, sf001)
+    # The last digits of a mean of doubles depend on the order of its rows.
+    rows = lambda df: sorted(tuple(f"{v:.12g}" if isinstance(v, float) else repr(v) for v in r) for r in df.collect())
+    assert loaded.columns == derived.columns and rows(loaded) == rows(derived)
+
+
 def test_sync_between_loads_and_an_empty_first_window(spark, sf001):
     wh = fresh(spark)
     W.load_all_facts(spark, sf001, "2019-01-01", "2019-01-02", warehouse=wh)
