@@ -1,10 +1,11 @@
 """Passages that repeat across documents, exactly or with small edits.
 
-Each document gives some of its word k-mers as seeds: the one with the
-lowest hash among any WINDOW neighbours, so that a common passage of
-WINDOW + K - 1 words has a common seed. A seed is joined to its first
-occurrence only, never to all others. The matches of two documents are
-chained in order through a Fenwick tree, with a cost for gaps, and each
+Every K consecutive words of a document are a seed. An alignment gains one
+for each equal word and loses four for each word of a gap, so a passage that
+it keeps begins and ends with K equal words at least: the seeds that two
+documents share reach from one end of it to the other. A seed is joined to
+its first occurrence only, never to all others. The matches of two documents
+are chained in order through a Fenwick tree, with a cost for gaps, and each
 chain is aligned word by word over both texts to find where the passage
 begins and ends.
 """
@@ -21,25 +22,14 @@ from pyspark.sql import functions as F
 from plantline.llm.batches import group_cuts, whole_groups
 from plantline.llm.words import blocks, encode, hash_words, shingle_hashes
 
-K = 8
-WINDOW = 16
-GAP_COST = 0.25
-WIDEST_GAP = 24
-MARGIN = 600
+K = 5
+GAP_COST = 0.04
+WIDEST_GAP = 50
+MARGIN = 100
 _SYNC = 3
 _REACH = 24
 
 
-def seed_positions(hashes: np.ndarray) -> np.ndarray:
-    """Positions of the k-mers that have the lowest hash of some WINDOW neighbours (or of all, if there are fewer)."""
-    width = min(WINDOW, len(hashes))
-    if not width:
-        return np.zeros(0, np.int64)
-    low = np.lib.stride_tricks.sliding_window_view(hashes, width).min(1)
-    padded = np.concatenate([np.zeros(width - 1, np.uint64), low, np.zeros(width - 1, np.uint64)])
-    return np.flatnonzero(np.lib.stride_tricks.sliding_window_view(padded, width).max(1) == hashes)
-
-
 def chain(x: np.ndarray, y: np.ndarray, length: np.ndarray) -> list[list[int]]:
     """Disjoint chains of exact matches (x, y, length) that go forward in both documents.
 
@@ -112,98 +102,157 @@ def extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
         score -= 4 * int(max(p[nearest], q[nearest]))
 
 
-def _seeds(rows: DataFrame, kind: str) -> DataFrame:
-    def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _matches(rows: DataFrame, kind: str) -> DataFrame:
+    """Seeds that an earlier document has too, with their first occurrence: doc_id, first_id, word, first_word.
+
+    Seeds travel in packs, one for each block of texts and part of the hash
+    range, which takes a fraction of the room of single rows.
+    """
+    parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             data = [encode(t) for t in batch["text"]]
             ids = batch["doc_id"].to_numpy()
             for a, b in blocks(data):
                 words = hash_words(data[a:b])
-                kmers = shingle_hashes(words.hashes, K)
-                found, owner = [], []
-                for i, (s, e) in enumerate(zip(words.first[:-1], words.first[1:])):
-                    at = seed_positions(kmers[s:e - K + 1]) + s if e - s >= K else np.zeros(0, np.int64)
-                    found.append(at)
-                    owner.append(np.full(len(at), i))
-                at, owner = np.concatenate(found), np.concatenate(owner)
-                letters = [np.cumsum(np.frombuffer(t, np.uint8) & 0xC0 != 0x80) for t in data[a:b]]
-                char = np.array([letters[o][s] - 1 for o, s in zip(owner, words.starts[at])], np.int64)
-                yield pd.DataFrame({"seed": kmers[at].view(np.int64), "doc_id": ids[a:b][owner], "word": at - words.first[owner], "char": char})
-
-    return rows.mapInPandas(seeds, f"seed long, doc_id {kind}, word int, char int")
-
-
-def _repetitive(rows: np.ndarray, x: np.ndarray, spans: list[tuple[int, int]], shortest: int) -> list[tuple[int, int]]:
-    """Stretches with seeds throughout that the spans leave open.
+                owner = np.repeat(np.arange(b - a), np.diff(words.first))
+                at = np.flatnonzero(owner[:1 - K] == owner[K - 1:])
+                seeds = shingle_hashes(words.hashes, K)[at]
+                part = (seeds % np.uint64(parts)).astype(np.int32)
+                order = np.argsort(part, kind="stable")
+                part, seeds, owner, at = part[order], seeds[order], owner[at[order]], at[order]
+                word = (at - words.first[owner]).astype(np.uint32)
+                out = []
+                cuts = group_cuts(part)
+                for s, e in zip(cuts[:-1], cuts[1:]):
+                    docs = group_cuts(owner[s:e])
+                    out.append((part[s], ids[a:b][owner[s:e][docs[:-1]]], np.diff(docs).astype(np.uint32).tobytes(), _planes(seeds[s:e], 6), _planes(word[s:e], 4)))
+                yield pd.DataFrame(out, columns=["part", "ids", "counts", "seeds", "words"])
+
+    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for packs in whole_groups(batches, "part"):
+            if not len(packs):
+                continue
+            seeds = np.concatenate([_whole(x, 6) for x in packs["seeds"]])
+            order = np.argsort(seeds)
+            same = seeds[order[1:]] == seeds[order[:-1]]
+            order = order[np.append(same, False) | np.insert(same, 0, False)]
+            ids, rank = np.unique(np.concatenate(packs["ids"].tolist()), return_inverse=True)
+            doc = np.repeat(rank, np.concatenate([np.frombuffer(x, np.uint32) for x in packs["counts"]]))[order]
+            word = np.concatenate([_whole(x, 4) for x in packs["words"]])[order].astype(np.int32)
+            seeds = seeds[order]
+            order = np.lexsort((word, doc, seeds))
+            seeds, doc, word = seeds[order], doc[order], word[order]
+            cuts = group_cuts(seeds)
+            first = np.repeat(cuts[:-1], np.diff(cuts))
+            at = np.flatnonzero(doc != doc[first])
+            yield pd.DataFrame({"doc_id": ids[doc[at]], "first_id": ids[doc[first[at]]], "word": word[at], "first_word": word[first[at]]})
+
+    packs = rows.mapInPandas(pack, f"part int, ids array<{kind}>, counts binary, seeds binary, words binary")
+    return packs.repartition("part").sortWithinPartitions("part").mapInPandas(match, f"doc_id {kind}, first_id {kind}, word int, first_word int")
+
+
+def _planes(numbers: np.ndarray, size: int) -> bytes:
+    """The lowest `size` bytes of each number, all first bytes before all second ones, so that empty ones compress well."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1)[:, :size].T).tobytes()
+
+
+def _whole(planes: bytes, size: int) -> np.ndarray:
+    """The numbers of _planes()."""
+    numbers = np.zeros((len(planes) // size, 8), np.uint8)
+    numbers[:, :size] = np.frombuffer(planes, np.uint8).reshape(size, -1).T
+    return numbers.view(np.uint64).ravel()
+
+
+def _repetitive(rows: np.ndarray, x: np.ndarray, y: np.ndarray, spans: list[tuple[int, int]], shortest: int) -> list[tuple[np.ndarray, int, int]]:
+    """Stretches with seeds throughout that the spans leave open: the last match of each run, the first word and the end.
 
     Text that repeats itself has its seeds at one place of the first
     document, so its matches make no chain; its stretches are aligned whole.
     """
     rows = rows[np.argsort(x[rows], kind="stable")]
-    cuts = np.flatnonzero(np.diff(x[rows], prepend=-2 * (WINDOW + K), append=2**40) > WINDOW + K)
+    cuts = np.flatnonzero(np.diff(x[rows], prepend=-2 * WIDEST_GAP, append=2**40) > WIDEST_GAP)
     found = []
     for a, b in zip(cuts[:-1], cuts[1:]):
         s, e = rows[a], rows[b - 1]
         closed = sum(max(0, min(x[e], x[v]) - max(x[s], x[u]) + K) for u, v in spans)
         if x[e] + K - x[s] - closed >= shortest:
-            found.append((s, e))
+            stretch = rows[a:b]
+            found.append((stretch[group_cuts(x[stretch] - y[stretch])[1:] - 1], x[s], x[e] + K))
     return found
 
 
 def _chains(matches: DataFrame, kind: str, least_words: int) -> DataFrame:
-    """Chains of at least the span that a passage of least_words has between its outer seeds."""
-    shortest = least_words - 2 * (WINDOW - 1)
+    """Chains of matches with the last seed of each of their runs in both documents: doc_id, first_id, at, first_at, since, until.
+
+    A chain may be half as long as a passage: the seeds at its ends can
+    have their first occurrence in another document.
+    """
+    shortest = least_words // 2
 
     def chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, "doc_id"):
             doc, first = rows["doc_id"].to_numpy(), rows["first_id"].to_numpy()
             x, y = rows["word"].to_numpy(np.int64), rows["first_word"].to_numpy(np.int64)
             # Matches on one diagonal with little between them are one.
-            step = np.diff(x, prepend=x[:1]) > WINDOW + K
+            step = np.diff(x, prepend=x[:1]) > K
             runs = group_cuts(doc, first, x - y, np.cumsum(step))
             begin, end = runs[:-1], runs[1:] - 1
             length = x[end] - x[begin] + K
             out = []
             pairs = group_cuts(doc[begin], first[begin])
-            for a, b in zip(pairs[:-1], pairs[1:]):
+            low, high = (f.reduceat(v, pairs[:-1]) if len(begin) else v for f, v in ((np.minimum, x[begin]), (np.maximum, x[end] + K)))
+            for i in np.flatnonzero(high - low >= shortest):
+                a, b = pairs[i], pairs[i + 1]
                 links = [[0]] if b - a == 1 else chain(x[begin[a:b]], y[begin[a:b]], length[a:b])
-                spans = [(begin[a + c[0]], end[a + c[-1]]) for c in links]
-                spans = [(s, e) for s, e in spans if x[e] + K - x[s] >= shortest]
-                out += spans
+                links = [c for c in links if x[end[a + c[-1]]] + K - x[begin[a + c[0]]] >= shortest]
+                out += [(end[a + np.array(c)], x[begin[a + c[0]]], x[end[a + c[-1]]] + K) for c in links]
                 if b - a > 1:
-                    out += _repetitive(np.arange(begin[a], end[b - 1] + 1), x, spans, shortest)
-            s, e = np.array(out, np.int64).reshape(-1, 2).T
-            char, first_char = rows["char"].to_numpy(), rows["first_char"].to_numpy()
-            yield pd.DataFrame({"doc_id": doc[s], "first_id": first[s], "char": char[s], "char_end": char[e], "first_char": first_char[s],
-                                "first_end": np.maximum(first_char[e], first_char[s] + char[e] - char[s])})
+                    spans = [(begin[a + c[0]], end[a + c[-1]]) for c in links]
+                    out += _repetitive(np.arange(begin[a], end[b - 1] + 1), x, y, spans, shortest)
+            yield pd.DataFrame([(doc[c[0]], first[c[0]], x[c], y[c], s, e) for c, s, e in out], columns=["doc_id", "first_id", "at", "first_at", "since", "until"])
 
     dealt = matches.repartition("doc_id").sortWithinPartitions("doc_id", "first_id", F.expr("word - first_word"), "word")
-    return dealt.mapInPandas(chains, f"doc_id {kind}, first_id {kind}, char int, char_end int, first_char int, first_end int")
+    return dealt.mapInPandas(chains, f"doc_id {kind}, first_id {kind}, at array<int>, first_at array<int>, since int, until int")
+
+
+def _cut(rows: DataFrame, kind: str) -> DataFrame:
+    """The text of each chain with MARGIN words on both sides; `at` counts from its first word, `from` is its first character."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out, text = [], None
+            for doc, first, at, first_at, since, until, whole in batch.itertuples(index=False, name=None):
+                if whole != text:
+                    text, data = whole, encode(whole)
+                    words = hash_words([data])
+                low, high = max(0, since - MARGIN), min(len(words.starts), until + MARGIN) - 1
+                out.append((doc, first, at - low, first_at, data[words.starts[low]:words.ends[high]].decode(), len(data[:words.starts[low]].decode())))
+            yield pd.DataFrame(out, columns=["doc_id", "first_id", "at", "first_at", "passage", "from"])
+
+    return rows.mapInPandas(cut, f"doc_id {kind}, first_id {kind}, at array<int>, first_at array<int>, passage string, from int")
 
 
 def _align(pairs: DataFrame, kind: str, least_words: int, least_alike: float) -> DataFrame:
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            here, there = ([encode(t) for t in batch[c]] for c in ("passage", "first_passage"))
-            for lo, hi in blocks([a + b for a, b in zip(here, there)]):
-                a, b = hash_words(here[lo:hi]), hash_words(there[lo:hi])
-                for i in range(hi - lo):
-                    row = batch.iloc[lo + i]
-                    texts = here[lo + i], there[lo + i]
-                    ends = []
-                    for text, words, skip in zip(texts, (a, b), (row["skip"], row["first_skip"])):
-                        at = len(text.decode("utf-8", "ignore")[:skip].encode())
-                        s, e = words.first[i], words.first[i + 1]
-                        ends.append((words.hashes[s:e], int(np.searchsorted(words.starts[s:e], at)), words.starts[s:e], words.ends[s:e]))
-                    (p, x, starts, stops), (q, y, *_) = ends
+            out, text = [], None
+            for doc, first, at, first_at, passage, begin, whole in batch.itertuples(index=False, name=None):
+                if whole != text:
+                    text, q = whole, hash_words([encode(whole)]).hashes
+                data = encode(passage)
+                words = hash_words([data])
+                p, done = words.hashes, 0
+                for x, y in zip(at, first_at):
+                    if x + K <= done:
+                        continue
                     right, first_right, equal = extend(p[x:], q[y:])
                     left, first_left, more = extend(p[:x][::-1], q[:y][::-1])
+                    done = max(done, x + right)
                     size = max(left + right, first_left + first_right)
                     if left + right >= least_words and equal + more >= least_alike * size:
-                        char = lambda byte: len(texts[0][:byte].decode("utf-8", "ignore"))
-                        out.append((row["doc_id"], row["first_id"], int(row["from"]) + char(starts[x - left]), int(row["from"]) + char(stops[x + right - 1]),
-                                    left + right, (equal + more) / size))
+                        start, end = (begin + len(data[:byte].decode()) for byte in (words.starts[x - left], words.ends[x + right - 1]))
+                        out.append((doc, first, start, end, left + right, (equal + more) / size))
             yield pd.DataFrame(out, columns=["doc_id", "first_id", "start", "end", "n_words", "alike"])
 
     return pairs.mapInPandas(align, f"doc_id {kind}, first_id {kind}, start int, end int, n_words int, alike double")
@@ -220,22 +269,13 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, least_alike: float
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null and text is not null")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    seeds = _seeds(rows, kind)
-    firsts = (seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "word", "char")).alias("first"), F.max("doc_id").alias("last"))
-              .where("last <> first.doc_id").select("seed", F.col("first.doc_id").alias("first_id"), F.col("first.word").alias("first_word"),
-                                                    F.col("first.char").alias("first_char")))
-    chains = _chains(seeds.join(firsts, "seed").where("doc_id <> first_id").drop("seed"), kind, least_words)
-
-    def cut(side: str, char: str, end: str) -> list:
-        start = F.greatest(F.lit(0), F.col(char) - MARGIN)
-        return [F.substring("text", start + 1, F.col(end) - start + 2 * MARGIN).alias(f"{side}passage"), (F.col(char) - start).alias(f"{side}skip"), start.alias(f"{side}from")]
-
+    chains = _chains(_matches(rows, kind), kind, least_words)
     # Both joins read the same table under another name, so its texts are shuffled once.
     own, other = rows.alias("own"), rows.alias("other")
-    here = chains.withColumnRenamed("doc_id", "id").join(own, F.col("id") == F.col("own.doc_id")).select(
-        "id", "first_id", "first_char", "first_end", *cut("", "char", "char_end"))
-    both = here.join(other, F.col("first_id") == F.col("other.doc_id")).select(
-        F.col("id").alias("doc_id"), "first_id", "passage", "skip", "from", *cut("first_", "first_char", "first_end"))
+    here = _cut(chains.withColumnRenamed("doc_id", "id").join(own, F.col("id") == F.col("own.doc_id"))
+                .select(F.col("id").alias("doc_id"), "first_id", "at", "first_at", "since", "until", "text"), kind)
+    both = here.withColumnRenamed("doc_id", "id").join(other, F.col("first_id") == F.col("other.doc_id")).select(
+        F.col("id").alias("doc_id"), "first_id", "at", "first_at", "passage", "from", "text")
     return _align(both, kind, least_words, least_alike).distinct()
 
 
