@@ -187,7 +187,9 @@ def _chains(matches: DataFrame, kind: str, least_words: int) -> DataFrame:
     """Chains of matches with the last seed of each of their runs in both documents: doc_id, first_id, at, first_at, since, until.
 
     A chain may be half as long as a passage: the seeds at its ends can
-    have their first occurrence in another document.
+    have their first occurrence in another document. since and until bound
+    the stretch of the document in which seeds of any earlier document
+    follow each other: the passage cannot go on beyond it.
     """
     shortest = least_words // 2
 
@@ -211,6 +213,15 @@ def _chains(matches: DataFrame, kind: str, least_words: int) -> DataFrame:
                 if b - a > 1:
                     spans = [(begin[a + c[0]], end[a + c[-1]]) for c in links]
                     out += _repetitive(np.arange(begin[a], end[b - 1] + 1), x, y, spans, shortest)
+            document = group_cuts(doc)
+            base = np.repeat(np.arange(len(document) - 1) << 32, np.diff(document))
+            known = np.sort(base + x)
+            edges = np.flatnonzero(np.diff(known, prepend=-2**40, append=2**62) > WIDEST_GAP)
+            heads = known[edges[:-1]]
+            for i, (c, s, e) in enumerate(out):
+                low = known[edges[np.searchsorted(heads, base[c[0]] + s, "right") - 1]]
+                high = known[edges[np.searchsorted(heads, base[c[0]] + e - K, "right")] - 1]
+                out[i] = c, low - base[c[0]], high - base[c[0]] + K
             yield pd.DataFrame([(doc[c[0]], first[c[0]], x[c], y[c], s, e) for c, s, e in out], columns=["doc_id", "first_id", "at", "first_at", "since", "until"])
 
     dealt = matches.repartition("doc_id").sortWithinPartitions("doc_id", "first_id", F.expr("word - first_word"), "word")
@@ -218,7 +229,7 @@ def _chains(matches: DataFrame, kind: str, least_words: int) -> DataFrame:
 
 
 def _cut(rows: DataFrame, kind: str) -> DataFrame:
-    """The text of each chain with MARGIN words on both sides; `at` counts from its first word, `from` is its first character."""
+    """The text from since to until with MARGIN words on both sides; `at` counts from its first word, `from` is its first character."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out, text = [], None
