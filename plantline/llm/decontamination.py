@@ -1,18 +1,16 @@
 """Documents that hold items of a benchmark.
 
-Every window of an item's length in a document gets a 64-bit SimHash of its
-word pairs. The fingerprint is eight blocks of eight bits: two that differ
-in at most RADIUS = 6 bits agree on two blocks at least, so windows that
-share two blocks with an item are all there is to compare. What lies within
-the radius is verified by the exact weighted similarity of the five-word
-shingles of the item and of the passage.
+A passage that is like an item shares five-word shingles with it, so the
+places where a document has a shingle of an item are all there is to
+compare. Each gives the passage that would hold the whole item, verified by
+the exact weighted similarity of the shingles of both. Items of fewer words
+are looked for letter by letter.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
@@ -21,84 +19,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantline.llm.batches import keep_rows
-from plantline.llm.words import blocks, encode, hash_words, shingle_hashes
+from plantline.llm.words import Words, blocks, encode, hash_words, shingle_hashes
 
-RADIUS = 6
 SHINGLE = 5
-LONGEST = 250
+LEAST_BYTES = 15
 _PLAIN = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
-_SPREAD = np.array([sum((v >> i & 1) << 8 * i for i in range(8)) for v in range(256)], np.uint64)
-_TOP = np.uint64(0x8080808080808080)
-_GATHER = np.uint64(0x0102040810204080)
 
 
-def window_lengths(longest: int = LONGEST) -> list[int]:
-    """Window lengths in steps of a quarter, so that an item is at most a quarter longer than its window."""
-    lengths = [SHINGLE]
-    while lengths[-1] < longest:
-        lengths.append(min(longest, max(lengths[-1] + 1, lengths[-1] * 5 // 4)))
-    return lengths
-
-
-def bit_sums(hashes: np.ndarray) -> np.ndarray:
-    """Running sums of the 64 bits of the word pairs, eight one-byte counters in each of eight numbers."""
-    pairs = shingle_hashes(hashes, 2)
-    bits = _SPREAD[pairs.view(np.uint8).reshape(-1, 8)]
-    return np.concatenate([np.zeros((1, 8), np.uint64), np.cumsum(bits, 0, np.uint64)])
-
-
-def fingerprints(sums: np.ndarray, length: int) -> np.ndarray:
-    """SimHash of every window of this many words, as eight bytes each."""
-    pairs = length - 1
-    count = sums[pairs:] - sums[:-pairs]
-    high = (count + np.uint64(0x0101010101010101 * (127 - pairs // 2))) & _TOP
-    return ((high >> np.uint64(7)) * _GATHER >> np.uint64(56)).astype(np.uint8)
-
-
-@dataclass
-class Group:
-    """Up to 64 item windows of one length. tables: for each block and value, the windows that have it."""
-
-    length: int
-    owners: list[tuple[int, int]] = field(default_factory=list)
-    prints: list[np.ndarray] = field(default_factory=list)
-    tables: np.ndarray | None = None
+def _spaced(text: bytes) -> bytes:
+    """Lower-case words with one blank before each and one at the end."""
+    return b" ".join([b"", *text.lower().split(), b""])
 
 
 class ItemIndex:
-    """Items of a benchmark, ready to be found in texts. Items of fewer than five words are left out: chance holds them."""
+    """Items of a benchmark, ready to be found in texts.
+
+    An item of fewer than five words, such as a question in a script without
+    spaces, must be in a text exactly. Below LEAST_BYTES it is left out:
+    chance holds it.
+    """
 
     def __init__(self, ids: list, texts: list[str | None]) -> None:
         self.ids, self.shingles, self.lengths = [], [], []
-        words = hash_words([encode(t).translate(_PLAIN) for t in texts])
-        lengths = window_lengths()
-        open_groups: dict[int, Group] = {}
-        self.groups: list[Group] = []
-        held: dict[int, int] = defaultdict(int)
+        self.short: list[tuple[int, bytes]] = []
+        data = [encode(t).translate(_PLAIN) for t in texts]
+        words = hash_words(data)
+        grams, owners, offsets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
-            if b - a < SHINGLE:
+            own, text = len(self.ids), _spaced(data[i])
+            if b - a < SHINGLE and len(text) - 2 < LEAST_BYTES:
                 continue
-            own = len(self.ids)
             self.ids.append(ids[i])
             self.lengths.append(int(b - a))
-            self.shingles.append(set(shingle_hashes(words.hashes[a:b], SHINGLE).tolist()))
-            for g in self.shingles[-1]:
-                held[g] += 1
-            length = max(n for n in lengths if n <= b - a)
-            prints = fingerprints(bit_sums(words.hashes[a:b]), length)
-            for at in sorted({*range(0, len(prints), length), len(prints) - 1}):
-                group = open_groups.get(length)
-                if group is None or len(group.owners) == 64:
-                    group = open_groups[length] = Group(length)
-                    self.groups.append(group)
-                group.owners.append((own, at))
-                group.prints.append(prints[at])
-        for group in self.groups:
-            group.tables = np.zeros((8, 256), np.uint64)
-            for bit, one in enumerate(group.prints):
-                group.tables[np.arange(8), one] |= np.uint64(1 << bit)
+            found = shingle_hashes(words.hashes[a:b], SHINGLE)
+            self.shingles.append(set(found.tolist()))
+            if b - a < SHINGLE:
+                # Letters beyond ASCII may belong to a script that has no blanks around words.
+                self.short.append((own, text[text[1] > 127:len(text) - (text[-2] > 127)]))
+            grams.append(found)
+            owners.append(np.full(len(found), own))
+            offsets.append(np.arange(len(found)))
+        grams = np.concatenate(grams)
+        order = np.argsort(grams, kind="stable")
+        self.grams, self.owners, self.offsets = grams[order], np.concatenate(owners)[order], np.concatenate(offsets)[order]
         self.rarest = float(np.log1p(len(self.ids)))
+        held = Counter(g for own in self.shingles for g in own)
         self.weights = {g: float(np.log1p(len(self.ids) / n)) for g, n in held.items()}
+        self.gram_weights = np.array([self.weights[g] for g in self.grams.tolist()])
+        self.item_weights = np.array([sum(self.weights[g] for g in own) for own in self.shingles])
+        self.mask = np.uint64((1 << max(16, (8 * len(grams)).bit_length())) - 1)
+        self.known = np.zeros(int(self.mask) + 1, bool)
+        self.known[self.grams & self.mask] = True
 
     def similarity(self, own: int, passage: np.ndarray) -> float:
         """Weight of the shingles in both over those in either; a shingle weighs less the more items hold it."""
@@ -106,43 +77,39 @@ class ItemIndex:
         weight = lambda grams: sum(self.weights.get(g, self.rarest) for g in grams)
         return weight(here & item) / weight(here | item)
 
+    def _places(self, words: Words, least: float) -> Iterator[tuple[int, int, int]]:
+        """(text, item, start) of each passage that shares a shingle with an item, in texts that share enough for `least`."""
+        grams = shingle_hashes(words.hashes, SHINGLE)
+        at = np.flatnonzero(self.known[grams & self.mask])
+        low, high = (np.searchsorted(self.grams, grams[at], side) for side in ("left", "right"))
+        count = high - low
+        place = np.repeat(at, count)
+        hit = np.arange(len(place)) + np.repeat(low - np.cumsum(count) + count, count)
+        text = np.searchsorted(words.first, place, "right") - 1
+        inside = place + SHINGLE <= words.first[text + 1]
+        place, hit, text = place[inside], hit[inside], text[inside]
+        own = self.owners[hit]
+        _, pair = np.unique(text * len(self.ids) + own, return_inverse=True)
+        enough = np.bincount(pair, self.gram_weights[hit])[pair] >= least * self.item_weights[own] - 1e-9 if len(pair) else pair > 0
+        start = np.maximum(place - self.offsets[hit], words.first[text])
+        yield from np.unique(np.stack([text, own, start], 1)[enough], axis=0).tolist()
+
     def search(self, texts: list[str | None], least: float) -> Iterator[tuple[int, int, int, float]]:
         """(text, item, first word, similarity) of the best passage for each text and item that has one of at least `least`."""
         data = [encode(t).translate(_PLAIN) for t in texts]
         for a, b in blocks(data, 1_000_000):
             words = hash_words(data[a:b])
-            if len(words.hashes) < SHINGLE:
-                continue
-            sums = bit_sums(words.hashes)
             found: dict[tuple[int, int], tuple[float, int]] = {}
-            tried = set()
-            done: dict[int, np.ndarray] = {}
-            for group in self.groups:
-                if len(sums) < group.length:
-                    continue
-                if group.length not in done:
-                    done = {group.length: fingerprints(sums, group.length)}
-                prints = done[group.length]
-                once = twice = np.zeros(len(prints), np.uint64)
-                for block in range(8):
-                    same = group.tables[block][prints[:, block]]
-                    twice = twice | once & same
-                    once = once | same
-                at = np.flatnonzero(twice)
-                whole = np.ascontiguousarray(prints[at]).view(np.uint64).ravel()
-                for bit, (own, offset) in enumerate(group.owners):
-                    target = np.ascontiguousarray(group.prints[bit]).view(np.uint64)[0]
-                    near = (twice[at] >> np.uint64(bit) & np.uint64(1)).astype(bool) & (np.bitwise_count(whole ^ target) <= RADIUS)
-                    for place in at[near]:
-                        text = int(np.searchsorted(words.first, place, "right")) - 1
-                        start = max(int(place) - offset, int(words.first[text]))
-                        end = min(start + self.lengths[own], int(words.first[text + 1]))
-                        if end - start < SHINGLE or (own, start) in tried:
-                            continue
-                        tried.add((own, start))
-                        alike = self.similarity(own, words.hashes[start:end])
-                        if alike >= least and alike > found.get((text, own), (0, 0))[0]:
-                            found[text, own] = alike, start - int(words.first[text])
+            for text, own, start in self._places(words, least):
+                end = min(start + self.lengths[own], int(words.first[text + 1]))
+                alike = self.similarity(own, words.hashes[start:end])
+                if alike >= least and alike > found.get((text, own), (0, 0))[0]:
+                    found[text, own] = alike, start - int(words.first[text])
+            for text in range(b - a if self.short else 0):
+                spaced = _spaced(data[a + text])
+                for own, item in self.short:
+                    if (at := spaced.find(item)) >= 0:
+                        found[text, own] = 1.0, spaced.count(b" ", 0, at + 1) - 1
             for (text, own), (alike, start) in sorted(found.items()):
                 yield a + text, own, start, alike
 
