@@ -108,7 +108,7 @@ def _matches(rows: DataFrame, kind: str) -> DataFrame:
     Seeds travel in packs, one for each block of texts and part of the hash
     range, which takes a fraction of the room of single rows.
     """
-    parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -127,19 +127,19 @@ def _matches(rows: DataFrame, kind: str) -> DataFrame:
                 cuts = group_cuts(part)
                 for s, e in zip(cuts[:-1], cuts[1:]):
                     docs = group_cuts(owner[s:e])
-                    out.append((part[s], ids[a:b][owner[s:e][docs[:-1]]], np.diff(docs).astype(np.uint32).tobytes(), _planes(seeds[s:e], 6), _planes(word[s:e], 4)))
+                    out.append((part[s], ids[a:b][owner[s:e][docs[:-1]]], _planes(np.diff(docs), 4), _planes(seeds[s:e] // np.uint64(parts), 5), _planes(word[s:e], 4)))
                 yield pd.DataFrame(out, columns=["part", "ids", "counts", "seeds", "words"])
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for packs in whole_groups(batches, "part"):
             if not len(packs):
                 continue
-            seeds = np.concatenate([_whole(x, 6) for x in packs["seeds"]])
+            seeds = np.concatenate([_whole(x, 5) for x in packs["seeds"]])
             order = np.argsort(seeds)
             same = seeds[order[1:]] == seeds[order[:-1]]
             order = order[np.append(same, False) | np.insert(same, 0, False)]
             ids, rank = np.unique(np.concatenate(packs["ids"].tolist()), return_inverse=True)
-            doc = np.repeat(rank, np.concatenate([np.frombuffer(x, np.uint32) for x in packs["counts"]]))[order]
+            doc = np.repeat(rank, np.concatenate([_whole(x, 4) for x in packs["counts"]]).astype(np.int64))[order]
             word = np.concatenate([_whole(x, 4) for x in packs["words"]])[order].astype(np.int32)
             seeds = seeds[order]
             order = np.lexsort((word, doc, seeds))
@@ -150,7 +150,7 @@ def _matches(rows: DataFrame, kind: str) -> DataFrame:
             yield pd.DataFrame({"doc_id": ids[doc[at]], "first_id": ids[doc[first[at]]], "word": word[at], "first_word": word[first[at]]})
 
     packs = rows.mapInPandas(pack, f"part int, ids array<{kind}>, counts binary, seeds binary, words binary")
-    return packs.repartition("part").sortWithinPartitions("part").mapInPandas(match, f"doc_id {kind}, first_id {kind}, word int, first_word int")
+    return packs.repartitionById(parts, "part").mapInPandas(match, f"doc_id {kind}, first_id {kind}, word int, first_word int")
 
 
 def _planes(numbers: np.ndarray, size: int) -> bytes:
