@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantline.llm.byte_bpe import decoded, encode_texts, read_ranks
 from plantline.llm.decontamination import find_leaks
 from plantline.llm.language_id import fit_languages, identify_languages
 from plantline.llm.license_scan import scan_licenses
@@ -18,6 +19,7 @@ from plantline.llm.line_rules import apply_rules
 from plantline.llm.mixing import mix_copies
 from plantline.llm.ngram_join import near_duplicates
 from plantline.llm.quality_cnn import fit_quality, score_quality
+from plantline.llm.resampling import resample
 from plantline.llm.substring_dedup import repeated_passages
 from plantline.llm.token_counts import count_tokens
 from plantline.llm.toxicity import fit_toxicity, score_toxicity
@@ -90,3 +92,20 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too."""
     return repeated_passages(_table(spark, source_dir, "documents"))
+
+
+def target_draw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weight, score and rank of each document in a draw of a tenth that resembles the benchmark."""
+    drawn = resample(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def token_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of each document under the 50k byte vocabulary, with digests of its ids and of the text they decode to."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = read_ranks(file.read())
+    ids = F.col("ids")
+    return encode_texts(_table(spark, source_dir, "documents"), ranks).select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decoded(ids, ranks), 256).alias("decoded_sha256"))
