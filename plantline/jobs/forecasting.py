@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,3 +59,10 @@ def refresh_all_forecasts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
     return models.join(counts, ["machine_code", "metric_name"], "left").select(
         "machine_code", "metric_name", "status", "n_points",
         F.coalesce(F.col("n_forecast_rows"), F.lit(0)).cast("bigint").alias("n_forecast_rows"))
+
+
+def backtest_forecasts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, lookback_days: int = 30,
+                       min_points: int = 30, warehouse=None) -> DataFrame:
+    """How well each series' forecast does on the date ``as_of``, fitted to the dates before it only."""
+    history = sensor_history(spark, source_dir, as_of, lookback_days, warehouse=warehouse)
+    return FC.backtest(history, dt.datetime.fromisoformat(str(as_of)[:10]), min_points)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantline.jobs.analytics import DEFAULT_AS_OF, star
 from plantline.operators import sensors as O
 from plantline.plans.dimensions import METRIC_NAMES
 from plantline.sources.tables import Sources
@@ -36,3 +37,9 @@ def sensor_rollup_wide(spark: SparkSession, source_dir: str, hours: int = 8) ->
     return out.select(
         "machine_code", "window_start", "window_end", "avg_temperature_c", "avg_machine_state_num",
         "avg_vibration_g", "avg_current_a", "avg_voltage_v", "total_cycles", "sample_count")
+
+
+def sensor_gaps(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, lookback_days: int = 30, min_gap_minutes: int = 15) -> DataFrame:
+    """Silent stretches of every known sensor over a lookback."""
+    s = star(spark, source_dir)
+    return O.sensor_gaps(s.src.sensor_points, s.dim_machine, s.dim_metric, as_of, lookback_days, min_gap_minutes)

@@ -28,6 +28,8 @@ DEFAULT_RUN_ID = "manual"
 LOAD_START = "2026-03-01"
 LOAD_END = "2026-06-01"
 
+FACTS = ("fact_production", "fact_quality", "fact_defect", "fact_downtime", "fact_sensor")
+
 
 def _wh(spark: SparkSession, warehouse) -> Warehouse:
     if warehouse is None:
@@ -246,7 +248,7 @@ def require_known_names(src: Sources, wh: Warehouse, dim_metric: DataFrame, star
 
 
 def stage_sensor_windows(spark, src: Sources, wh: Warehouse, start, end, on_unknown, src_system, run_id):
-    dim_metric = D.seed_dim_metric(spark)
+    dim_metric = wh.read("dim_metric") if wh.exists("dim_metric") else D.seed_dim_metric(spark)
     if on_unknown == "fail":
         require_known_names(src, wh, dim_metric, start, end)
     dim_machine = wh.read("dim_machine") if wh.exists("dim_machine") else sync_dim_machine_into(spark, src, wh)[0]
@@ -255,7 +257,7 @@ def stage_sensor_windows(spark, src: Sources, wh: Warehouse, start, end, on_unkn
     if on_unknown != "fail":
         keys = ["machine_code", "metric_name", "window_start"]
         wh.replace_by_key("rej_sensor_agg", with_part(with_lineage(unknown, src_system, run_id), *keys), keys,
-                          delete_keys=windows, partition_by="part")
+                          delete_keys=windows, partition_by="part", place=lambda k: with_part(k, *keys))
     return _stage(wh, "stg_sensor_agg", known, src_system, run_id)
 
 
@@ -297,7 +299,7 @@ def load_production(spark, src: Sources, wh: Warehouse, staged: DataFrame) -> Da
     P.check_production_keys(rows, d["dim_line"], d["dim_battery_model"])
     facts, rejects = P.build_fact_production(rows, d["dim_line"], d["dim_battery_model"])
     wh.replace_by_key("rej_fact_production", with_part(rejects, "batch_id"), ["batch_id"],
-                      delete_keys=rows.select("batch_id"), partition_by="part")
+                      delete_keys=rows.select("batch_id"), partition_by="part", place=lambda k: with_part(k, "batch_id"))
     return wh.replace_by_key("fact_production", facts.select(*P.PRODUCTION_COLUMNS), ["batch_src_id"])
 
 
@@ -305,11 +307,13 @@ def load_quality(spark, src: Sources, wh: Warehouse, staged_qc: DataFrame, reloa
     """Load staged inspections plus those of batches reloaded now (an
     inspection can land in an earlier window than its batch closes)."""
     d = _dims(spark, src, wh)
-    loadable = P.loadable_batches(src.production_batch, src.batch_status_event, d["dim_line"],
-                                  d["dim_battery_model"], src.production_order)
     retry = src.qc_record.join(reloaded_batches.select(F.col("batch_src_id").alias("batch_id")), "batch_id",
                                "left_semi")
     qc = staged_qc.select(*src.qc_record.columns).unionByName(retry).dropDuplicates(["qc_id"])
+    inspected = qc.select("batch_id").distinct()
+    loadable = P.loadable_batches(src.production_batch.join(inspected, "batch_id", "left_semi"),
+                                  src.batch_status_event.join(inspected, "batch_id", "left_semi"),
+                                  d["dim_line"], d["dim_battery_model"], src.production_order)
     facts = P.build_fact_quality(qc, loadable).select(*P.QUALITY_COLUMNS)
     return wh.replace_by_key("fact_quality", facts, ["qc_src_id"])
 
@@ -334,8 +338,7 @@ def load_downtime(spark, src: Sources, wh: Warehouse, staged: DataFrame):
 def load_sensor(spark, src: Sources, wh: Warehouse, staged: DataFrame):
     d = _dims(spark, src, wh)
     facts = P.build_fact_sensor(staged.select(*P.SENSOR_STAGE_COLUMNS), d["dim_machine"], d["dim_metric"])
-    return wh.replace_by_key("fact_sensor", facts.select(*P.SENSOR_COLUMNS),
-                             ["machine_id", "metric_id", "window_start"])
+    return wh.replace_by_key("fact_sensor", facts.select(*P.SENSOR_COLUMNS), P.SENSOR_KEYS, place=P.date_of_window)
 
 
 def load_fact_production(spark: SparkSession, source_dir: str, start=None, end=None, warehouse=None) -> DataFrame:
@@ -402,6 +405,5 @@ def load_all_facts(spark: SparkSession, source_dir: str, start=LOAD_START, end=L
     load_defects(spark, src, wh, loaded_q)
     load_downtime(spark, src, wh, staged_d)
     load_sensor(spark, src, wh, staged_s)
-    rows = [(n, wh.read(n).count()) for n in
-            ("fact_production", "fact_quality", "fact_defect", "fact_downtime", "fact_sensor")]
+    rows = [(n, wh.read(n).count()) for n in FACTS]
     return _report(spark, rows, "fact_name string, row_count bigint")

@@ -22,6 +22,16 @@ def max_key(df: DataFrame, key: str) -> int:
     return int(row[0]) if row and row[0] is not None else 0
 
 
+def insert_missing(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """``target`` with the rows of ``rows`` whose key it lacks; existing rows stay as they are.
+
+    Columns that ``rows`` doesn't have become NULL. ``rows`` holds each new
+    key once.
+    """
+    new = rows.join(target.select(key), key, "left_anti")
+    return target.unionByName(new.select(*[c for c in target.columns if c in rows.columns]), allowMissingColumns=True)
+
+
 def merge_dimension(
     target: DataFrame | None,
     source: DataFrame,

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantline.functions.calendar import epoch_micros_sql, micros_to_ts_sql
-from plantline.functions.numeric import floor_multiple_long_sql
+from plantline.functions.calendar import epoch_micros_sql, micros_between_sql, micros_to_ts_sql
+from plantline.functions.numeric import floor_div_long_sql, floor_multiple_long_sql, round_half_away_sql
 from plantline.sources.tables import ts_literal
 
 LINE_MEASUREMENT = "line_telemetry"
@@ -120,6 +120,35 @@ def time_coverage(points: DataFrame, as_of, days: int = 90, measurement: str = L
     )
 
 
+def sensor_gaps(points: DataFrame, dim_machine: DataFrame, dim_metric: DataFrame, as_of, lookback_days: int = 30,
+                min_gap_minutes: int = 15, measurement: str = LINE_MEASUREMENT) -> DataFrame:
+    """Stretches of ``min_gap_minutes`` or more without a reading, longest first.
+
+    The period is the ``lookback_days`` dates ending with ``as_of``; its
+    start and end bound the first and last stretch of a series. Every known
+    machine and metric that ever sent a reading is a series, also one that
+    is silent in the period. Only the first and last reading of each slot as
+    wide as the shortest gap are kept, since no such gap fits within a
+    slot. So a busy series is reduced before its readings are put in order.
+    """
+    end = dt.datetime.combine(dt.date.fromisoformat(str(as_of)[:10]), dt.time()) + dt.timedelta(days=1)
+    start = end - dt.timedelta(days=lookback_days)
+    series, width = ["machine_code", "metric_name"], min_gap_minutes * 60_000_000
+    known = (line_points(points, measurement).join(dim_machine.select("machine_code"), "machine_code", "left_semi")
+             .join(dim_metric.select("metric_name"), "metric_name", "left_semi"))
+    within = known.filter((F.col("ts") >= ts_literal(start)) & (F.col("ts") < ts_literal(end)))
+    slot = F.expr(floor_div_long_sql(epoch_micros_sql("ts"), str(width)))
+    slots = within.groupBy(*series, slot.alias("slot")).agg(F.min("ts").alias("first"), F.max("ts").alias("last")).drop("slot")
+    bounds = known.select(*series).distinct().withColumn("first", F.explode(F.array(ts_literal(start), ts_literal(end))))
+    in_order = Window.partitionBy(*series).orderBy("first", "last")
+    gaps = slots.unionByName(bounds.withColumn("last", F.col("first"))).select(
+        *series, F.lag("last").over(in_order).alias("gap_start"), F.col("first").alias("gap_end"))
+    gaps = gaps.filter("gap_start IS NOT NULL").withColumn("__us", F.expr(micros_between_sql("gap_start", "gap_end")))
+    return gaps.filter(F.col("__us") >= width).orderBy(F.desc("__us"), *series, "gap_start").select(
+        *series, "gap_start", "gap_end", F.expr(round_half_away_sql("__us", "60000000", 2, 12)).alias("gap_min"),
+        (F.col("gap_end") == ts_literal(end)).alias("is_open"))
+
+
 def sensor_rollup_wide(points: DataFrame, metrics: list[str], hours: int = 8,
                        counter_metric: str = "cycle_count",
                        measurement: str = LINE_MEASUREMENT) -> DataFrame:

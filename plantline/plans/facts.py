@@ -356,6 +356,14 @@ SENSOR_COLUMNS = [
 ]
 
 
+SENSOR_KEYS = ["machine_id", "metric_id", "window_start"]
+
+
+def date_of_window(keys: DataFrame) -> DataFrame:
+    """Add the date that a window's start decides."""
+    return keys.withColumn("date_id", F.expr(date_key_sql("window_start")))
+
+
 def build_fact_sensor(windows: DataFrame, dim_machine: DataFrame, dim_metric: DataFrame,
                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Sensor facts: machine by code and metric by name, unknowns dropped.

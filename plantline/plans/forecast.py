@@ -118,6 +118,35 @@ def fit_forecasts(history: DataFrame, min_points: int = 30) -> DataFrame:
         "machine_code", "metric_name").applyInPandas(fit, MODEL_SCHEMA)
 
 
+BACKTEST_SCHEMA = ("machine_code string, metric_name string, n_train bigint, n_test bigint, mae double, "
+                   "baseline_mae double, coverage double")
+
+
+def backtest(history: DataFrame, first_test: dt.datetime, min_points: int = 30) -> DataFrame:
+    """Errors of each series' model on the points from ``first_test`` on, which it hasn't seen.
+
+    ``baseline_mae`` is the error of the mean of the training points, and
+    ``coverage`` the share of test points within the model's interval.
+    Series with fewer than ``min_points`` before ``first_test``, or none
+    after it, have no row.
+    """
+    def judge(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        t, y = _epoch_days(pdf["ds"]), pdf["y"].to_numpy(dtype=float)
+        seen = (pdf["ds"] < pd.Timestamp(first_test)).to_numpy()
+        columns = [f.split()[0] for f in BACKTEST_SCHEMA.split(", ")]
+        if seen.sum() < min_points or seen.all():
+            return pd.DataFrame(columns=columns)
+        yhat, low, high = predict(fit_series(y[seen], t[seen]), t[~seen])
+        real = y[~seen]
+        row = (*pdf[["machine_code", "metric_name"]].iloc[0], seen.sum(), len(real), np.mean(np.abs(real - yhat)),
+               np.mean(np.abs(real - y[seen].mean())), np.mean((low <= real) & (real <= high)))
+        return pd.DataFrame([row], columns=columns)
+
+    return history.select("machine_code", "metric_name", "ds", "y").groupBy(
+        "machine_code", "metric_name").applyInPandas(judge, BACKTEST_SCHEMA)
+
+
 def forecast(models: DataFrame, hours: int = 6) -> DataFrame:
     """``hours * 4`` steps of 15 minutes after each ready series' last point."""
     steps = hours * 60 // STEP_MINUTES

@@ -67,4 +67,12 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Changes that the source delivers as text, each row a whole version of a batch.
+DELIVERY_SCHEMAS: dict[str, T.StructType] = {
+    "batch_update": _schema(
+        ("update_id", _L), ("file_no", _L), ("batch_id", _L), ("order_id", _L), ("line_id", _L), ("status_code", _S),
+        ("qty_planned", _S), ("qty_out", _S), ("start_time", _S), ("end_time", _S),
+    ),
+}
+
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)

@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantline.sources.schemas import SOURCE_SCHEMAS
+from plantline.sources.schemas import DELIVERY_SCHEMAS, SOURCE_SCHEMAS
+
+SCHEMAS = SOURCE_SCHEMAS | DELIVERY_SCHEMAS
 
 
 def source_path(source_dir: str, name: str) -> str:
@@ -20,7 +22,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     The declared schema is also the projection: columns the caller does not
     select are pruned by Catalyst before the Parquet scan.
     """
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(source_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(source_path(source_dir, name))
 
 
 class Sources:
@@ -31,7 +33,7 @@ class Sources:
         self.source_dir = source_dir
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SOURCE_SCHEMAS:
+        if name in SCHEMAS:
             return read_source(self.spark, self.source_dir, name)
         raise AttributeError(name)
 

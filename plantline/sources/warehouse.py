@@ -8,6 +8,7 @@ rows by business key by rewriting only the partitions they touch.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,7 @@ def _balanced(df: DataFrame, partition_by: str | None) -> DataFrame:
 
 
 STATE_PARTS = 16
+KEYS_PER_BLOCK = 1_000_000
 
 
 def with_part(df: DataFrame, *keys: str) -> DataFrame:
@@ -120,6 +122,32 @@ class Warehouse:
         _balanced(df, None).write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _blocks(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.withColumn("key_block", F.expr(f"CAST({key} div {KEYS_PER_BLOCK} AS INT)"))
+
+    def _note_dates(self, table: str, rows: DataFrame, key: str, partition_by: str) -> None:
+        """Add the partitions of ``rows`` to the index that tells where each key's rows lie.
+
+        The index only grows, and it grows before the table does. So a run
+        that stops in between leaves an entry too many, never one too few.
+        """
+        index = f"{table}_places"
+        pairs = self._blocks(rows.select(key, partition_by).distinct(), key)
+        if self.exists(index):
+            blocks = [r[0] for r in pairs.select("key_block").distinct().collect()]
+            known = self._load(index).filter(F.col("key_block").isin(blocks))
+            pairs = pairs.join(known, [key, partition_by, "key_block"], "left_anti")
+        _balanced(pairs, "key_block").write.mode("append").partitionBy("key_block").parquet(self.path(index))
+        self._remember(index, pairs, "key_block")
+
+    def _places(self, table: str, keys: DataFrame, key: str, partition_by: str) -> DataFrame:
+        """Partitions that may hold rows of ``keys``: a read of the index blocks of these keys."""
+        index = f"{table}_places"
+        if not self.exists(index):
+            self._note_dates(table, self._load(table), key, partition_by)
+        blocks = [r[0] for r in self._blocks(keys, key).select("key_block").distinct().collect()]
+        return self._load(index).filter(F.col("key_block").isin(blocks)).join(keys, key, "left_semi").select(partition_by)
+
     def replace_by_key(
         self,
         table: str,
@@ -127,17 +155,20 @@ class Warehouse:
         keys: list[str],
         delete_keys: DataFrame | None = None,
         partition_by: str = "date_id",
+        place: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Delete every row whose key is staged, then insert ``rows``.
 
         ``delete_keys`` defaults to the keys of ``rows``; passing a wider key
         set (for example every staged inspection) removes rows that have no
-        replacement. Only partitions holding a new row or a deleted row are
-        rewritten, with dynamic partition overwrite. The merged partitions
-        are first written to a scratch table of the run, which both
-        materialises them and cuts their lineage from the files about to be
-        overwritten. Running the same replacement twice leaves the table
-        unchanged.
+        replacement. Only partitions that may hold a deleted row or get a new
+        one are read and rewritten. ``place`` adds the partition column to
+        keys that decide it, like the start of a sensor window; for other
+        keys, which must be single numbers, an index kept beside the table
+        tells where their rows lie. The merged partitions are first written
+        to a scratch table of the run, which cuts their lineage from the
+        files about to be overwritten. Running the same replacement twice
+        leaves the table unchanged.
         """
         if not self.exists(table):
             return self.overwrite(rows, table, partition_by)
@@ -145,23 +176,26 @@ class Warehouse:
         if delete_keys is None:
             delete_keys = rows.select(*keys)
         delete_keys = delete_keys.select(*keys).distinct()
-
-        old = self.read(table).select(*rows.columns)
-        # Dates touched: where new rows land and where replaced rows lived.
+        if place is None:
+            places = self._places(table, delete_keys, keys[0], partition_by)
+            self._note_dates(table, rows, keys[0], partition_by)
+        else:
+            places = place(delete_keys).select(partition_by)
         # Bounded by the calendar, so collecting them is cheap.
-        hit = old.join(delete_keys, keys, "left_semi").select(partition_by)
-        touched = [r[0] for r in rows.select(partition_by).union(hit).distinct().collect()]
+        touched = [r[0] for r in rows.select(partition_by).union(places).distinct().collect()]
         if not touched:
             return self.read(table).select(*rows.columns)
-        kept = old.filter(F.col(partition_by).isin(touched)).join(delete_keys, keys, "left_anti")
-        merged = self.materialize(kept.unionByName(rows), table)
+        old = self.read(table).select(*rows.columns).filter(F.col(partition_by).isin(touched))
+        merged = self.materialize(old.join(delete_keys, keys, "left_anti").unionByName(rows), table)
         remaining = {r[0] for r in merged.select(partition_by).distinct().collect()}
-        if set(touched) - remaining:
-            # A partition would become empty, which a partition overwrite
-            # cannot express: rewrite the whole table instead.
-            untouched = old.filter(~F.col(partition_by).isin(touched))
-            full = self.materialize(untouched.unionByName(merged), table)
-            return self.overwrite(full, table, partition_by)
         (_balanced(merged, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_by).parquet(self.path(table)))
+        self._empty(table, set(touched) - remaining, partition_by)
         return self._load(table).select(*rows.columns)
+
+    def _empty(self, table: str, partitions: set, partition_by: str) -> None:
+        """Leave partitions without rows, each on its own: the overwrite of a table passes over those it has no rows for."""
+        fields = [f for f in self._schemas[table].fields if f.name != partition_by]
+        nothing = self.spark.createDataFrame([], T.StructType(fields)).coalesce(1)
+        for value in sorted(partitions):
+            nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{partition_by}={value}")

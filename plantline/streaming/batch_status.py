@@ -24,7 +24,8 @@ def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     if wh.exists(STATE):
         old = wh.read(STATE).drop("part").join(fresh.select("batch_id"), "batch_id", "left_semi")
         fresh = merge_partials(old, fresh)
-    wh.replace_by_key(STATE, with_part(fresh, "batch_id"), ["batch_id"], partition_by="part")
+    wh.replace_by_key(STATE, with_part(fresh, "batch_id"), ["batch_id"], partition_by="part",
+                      place=lambda k: with_part(k, "batch_id"))
 
 
 def run(spark: SparkSession, source_dir: str, wh: Warehouse, batches: DataFrame,

@@ -30,7 +30,8 @@ def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
         return
     landed = wh.read("landing_readings").filter(F.col("part").isin(parts)).join(touched, SERIES, "left_semi")
     latest = latest_readings(landed.withColumn("measurement", F.lit(LINE_MEASUREMENT)))
-    wh.replace_by_key("latest_readings", with_part(latest, *SERIES), SERIES, partition_by="part")
+    wh.replace_by_key("latest_readings", with_part(latest, *SERIES), SERIES, partition_by="part",
+                      place=lambda k: with_part(k, *SERIES))
 
 
 def run(spark: SparkSession, source_dir: str, wh: Warehouse, max_files: int | None = None) -> DataFrame:

@@ -43,12 +43,13 @@ def _apply(spark, wh: Warehouse, touched: DataFrame, dim_machine: DataFrame) ->
     if not dates:
         return
     windows = _windows_from_landing(wh, touched, dates)
-    known, unknown = P.split_known_names(windows, dim_machine, seed_dim_metric(spark))
+    dim_metric = wh.read("dim_metric") if wh.exists("dim_metric") else seed_dim_metric(spark)
+    known, unknown = P.split_known_names(windows, dim_machine, dim_metric)
     if wh.exists("rej_stream_sensor") or unknown.limit(1).count():
         wh.replace_by_key("rej_stream_sensor", with_part(unknown, "machine_code", "metric_name"), KEYS,
-                          partition_by="part")
-    facts = P.build_fact_sensor(known, dim_machine, seed_dim_metric(spark)).select(*P.SENSOR_COLUMNS)
-    wh.replace_by_key("fact_sensor", facts, ["machine_id", "metric_id", "window_start"])
+                          partition_by="part", place=lambda k: with_part(k, "machine_code", "metric_name"))
+    facts = P.build_fact_sensor(known, dim_machine, dim_metric).select(*P.SENSOR_COLUMNS)
+    wh.replace_by_key("fact_sensor", facts, P.SENSOR_KEYS, place=P.date_of_window)
 
 
 def process_batch(spark: SparkSession, wh: Warehouse, dim_machine: DataFrame, lateness: dt.timedelta,
