@@ -8,9 +8,10 @@ fragments, the same for all documents:
   n-grams of a few fragments make one signature; documents that link share
   one with a probability above 1 - 1e-9, and surely if their sets differ in
   fewer than SIGNATURES n-grams.
-* Filter. A sketch has one parity bit for each of 256 further fragments. Each
-  n-gram in which two sets differ flips one bit, so sketches never differ in
-  more bits than the sets in n-grams.
+* Filter. A sketch has one parity bit for each of many further fragments, at
+  least as many as the set has n-grams. Each n-gram in which two sets differ
+  flips one bit, so sketches never differ in more bits than the sets in
+  n-grams, and those of sets that share only a part differ in too many.
 * Count. Overlaps of a pair are counted in each of a few wide fragments on
   its own and summed up, so that long documents are spread over tasks.
 
@@ -48,7 +49,7 @@ def signature_width(least: float) -> int:
 
 
 def describe(grams: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures and parity sketch (four 64-bit words) of a sorted set of n-gram hashes."""
+    """Signatures and parity sketch (64-bit words, a power of two of them) of a sorted set of n-gram hashes."""
     fragments = SIGNATURES * width
     place = (grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)
     first = np.zeros(fragments, np.uint64)
@@ -57,7 +58,8 @@ def describe(grams: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     signatures = np.zeros(SIGNATURES, np.uint64)
     for part in first.reshape(SIGNATURES, width).T:
         signatures = mix(signatures * np.uint64(31) + part)
-    bits = np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256).astype(np.uint8) & 1
+    size = max(256, 1 << (len(grams) - 1).bit_length()) if len(grams) else 256
+    bits = np.bincount((grams & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.uint8) & 1
     return mix(signatures + np.arange(SIGNATURES, dtype=np.uint64)), np.packbits(bits).view(np.uint64)
 
 
@@ -72,11 +74,38 @@ def _differ(least: float, sizes: np.ndarray, size: int) -> np.ndarray:
     return np.floor((sizes + size) * (1 - least) / (1 + least) + 1e-9)
 
 
-def candidate_pairs(sizes: np.ndarray, sketches: np.ndarray, roots: np.ndarray, least: float, spanning: bool) -> Iterator[tuple[int, int]]:
+class _Sketches:
+    """Sketches of one signature's documents, by their width."""
+
+    def __init__(self, sketches: list[np.ndarray]) -> None:
+        self.sketches, self.width = sketches, np.array([len(s) for s in sketches])
+        self.at = {int(w): np.flatnonzero(self.width == w) for w in np.unique(self.width)}
+        self.whole = {w: np.stack([sketches[i] for i in at]) for w, at in self.at.items()}
+        self.half = {w: _folded(rows) for w, rows in self.whole.items()}
+
+    def apart(self, i: int) -> np.ndarray:
+        """Bits in which the sketches before i differ from it; too many where one set is far larger.
+
+        The wider of two sketches is folded to the width of the other.
+        """
+        mine, bits = self.sketches[i], np.full(i, np.iinfo(np.int64).max)
+        for width, rows, own in ((len(mine), self.whole, mine), (len(mine) * 2, self.half, mine), (len(mine) // 2, self.whole, _folded(mine[None])[0])):
+            if width in self.at:
+                before = self.at[width][:np.searchsorted(self.at[width], i)]
+                bits[before] = np.bitwise_count(rows[width][:len(before)] ^ own).sum(1, dtype=np.int64)
+        return bits
+
+
+def _folded(rows: np.ndarray) -> np.ndarray:
+    middle = rows.shape[1] // 2
+    return rows[:, :middle] ^ rows[:, middle:]
+
+
+def candidate_pairs(sizes: np.ndarray, sketches: list[np.ndarray], roots: np.ndarray, least: float, spanning: bool) -> Iterator[tuple[int, int]]:
     """Pairs of one signature's documents that the sketches let pass and whose roots differ: all, or enough to connect the same documents."""
-    roots = roots.copy()
+    roots, group = roots.copy(), _Sketches(sketches)
     for i in range(1, len(sizes)):
-        apart = np.bitwise_count(sketches[:i] ^ sketches[i]).sum(1, dtype=np.int64)
+        apart = group.apart(i)
         small, large = np.minimum(sizes[:i], sizes[i]), np.maximum(sizes[:i], sizes[i])
         near = np.flatnonzero((apart <= _differ(least, sizes[:i], sizes[i])) & (small >= large * least - 1e-9) & (roots[:i] != roots[i]))
         if not spanning:
@@ -95,7 +124,7 @@ def _pairs(members: DataFrame, least: float, spanning: bool) -> DataFrame:
         for rows in whole_groups(batches, "signature"):
             cuts = group_cuts(rows["signature"].to_numpy())
             node, size, root = (rows[c].to_numpy() for c in ("node", "size", "root"))
-            sketch = np.frombuffer(b"".join(map(bytes, rows["sketch"])), np.uint64).reshape(-1, 4)
+            sketch = [np.frombuffer(s, np.uint64) for s in rows["sketch"]]
             found = [(node[a + i], node[a + j]) for a, b in zip(cuts[:-1], cuts[1:]) if b - a > 1
                      for i, j in candidate_pairs(size[a:b], sketch[a:b], root[a:b], least, spanning)]
             ends = np.sort(np.array(found, np.int64).reshape(-1, 2), 1)
@@ -142,7 +171,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, least: float = 0.8, id_col: str
     described = stored(rows.mapInPandas(describe_all, f"node long, size long, signatures array<long>, sketch binary, doc_id {kind}"))
     classes = stored(described.where("size > 0").groupBy("node", "size").agg(
         F.min("doc_id").alias("class_id"), F.first("signatures").alias("signatures"), F.first("sketch").alias("sketch")))
-    members = classes.select("node", "size", "sketch", F.explode("signatures").alias("signature"))
+    # Most signatures belong to one set alone; only the others are worth a sketch.
+    signed = classes.select("node", F.explode("signatures").alias("signature"))
+    common = signed.groupBy("signature").count().where("count > 1").select("signature")
+    shared = stored(signed.join(common, "signature"))
+    members = shared.join(classes.select("node", "size", "sketch"), "node")
 
     first = stored(_pairs(members.withColumn("root", F.col("node")), least, True))
     near = stored(first.select(F.explode(F.array("a", "b")).alias("node")).distinct())
