@@ -21,6 +21,7 @@ shuffled once, to put the repaired conversations together.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -217,23 +218,21 @@ def repair_conversations(messages: DataFrame) -> DataFrame:
     before = chunks.states_before(behind)
 
     def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # The last conversation of a chunk is known as such only when no other follows.
-        held, begun = None, False
-
-        def edits(rows, a, b, what, goes_on):
-            chunk = int(rows["chunk"].iat[a])
-            costs = search(*what, behind[chunk] if goes_on else _AT_END)
-            found, _ = trace(*what, costs, _NONE if begun else before.get(chunk, _NONE), not goes_on)
-            part = rows.iloc[a:b][["conv_id", "turn", "role", "digest", "fault"]].reset_index(drop=True)
-            return part.join(pd.DataFrame(found, columns=["inserted", "edit", "new_role", "missing"]))
-
-        for each in _conversations(batches):
+        # Only when no other follows is a conversation known as the last of its chunk, which may go on.
+        held, first, done = None, True, []
+        for each in chain(_conversations(batches), [None]):
             if held:
-                yield edits(*held, False)
-                begun = True
+                here, _, _, what = held
+                chunk = int(here["chunk"].iat[0])
+                goes_on = each is None and chunk in behind
+                costs = search(*what, behind[chunk] if goes_on else _AT_END)
+                done += trace(*what, costs, before.get(chunk, _NONE) if first else _NONE, not goes_on)[0]
+                first = False
+                if each is None or each[0] is not here:
+                    found = pd.DataFrame(done, columns=["inserted", "edit", "new_role", "missing"])
+                    yield here[["conv_id", "turn", "role", "digest", "fault"]].reset_index(drop=True).join(found)
+                    done = []
             held = each
-        if held:
-            yield edits(*held, int(held[0]["chunk"].iat[0]) in behind)
 
     plans = rows.mapInPandas(plan, f"conv_id {kind}, turn long, role string, digest long, fault string, inserted int, edit string, new_role string, missing int")
     texts = whole.select("*", *(F.lit(None).cast(t).alias(c) for c, t in (("fault", "string"), ("inserted", "int"), ("edit", "string"), ("new_role", "string"), ("missing", "int"))))
