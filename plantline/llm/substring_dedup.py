@@ -127,7 +127,10 @@ def _matches(rows: DataFrame, kind: str) -> DataFrame:
                 cuts = group_cuts(part)
                 for s, e in zip(cuts[:-1], cuts[1:]):
                     docs = group_cuts(owner[s:e])
-                    out.append((part[s], ids[a:b][owner[s:e][docs[:-1]]], _planes(np.diff(docs), 4), _planes(seeds[s:e] // np.uint64(parts), 5), _planes(word[s:e], 4)))
+                    # Words are counted from the seed before, which leaves small numbers.
+                    steps = np.diff(word[s:e], prepend=np.uint32(0))
+                    steps[docs[:-1]] = word[s:e][docs[:-1]]
+                    out.append((part[s], ids[a:b][owner[s:e][docs[:-1]]], _planes(np.diff(docs), 4), _planes(seeds[s:e] // np.uint64(parts), 5), _planes(steps, 4)))
                 yield pd.DataFrame(out, columns=["part", "ids", "counts", "seeds", "words"])
 
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,14 +142,18 @@ def _matches(rows: DataFrame, kind: str) -> DataFrame:
             same = seeds[order[1:]] == seeds[order[:-1]]
             order = order[np.append(same, False) | np.insert(same, 0, False)]
             ids, rank = np.unique(np.concatenate(packs["ids"].tolist()), return_inverse=True)
-            doc = np.repeat(rank, np.concatenate([_whole(x, 4) for x in packs["counts"]]).astype(np.int64))[order]
-            word = np.concatenate([_whole(x, 4) for x in packs["words"]])[order].astype(np.int32)
+            counts = np.concatenate([_whole(x, 4) for x in packs["counts"]]).astype(np.int64)
+            steps = np.concatenate([_whole(x, 4) for x in packs["words"]]).astype(np.int64)
+            word, heads = np.cumsum(steps), np.cumsum(counts) - counts
+            word = (word - np.repeat(word[heads] - steps[heads], counts))[order].astype(np.int32)
+            doc = np.repeat(rank, counts)[order]
             seeds = seeds[order]
             order = np.lexsort((word, doc, seeds))
             seeds, doc, word = seeds[order], doc[order], word[order]
             cuts = group_cuts(seeds)
             first = np.repeat(cuts[:-1], np.diff(cuts))
             at = np.flatnonzero(doc != doc[first])
+            at = at[np.lexsort((word[at], doc[at]))]  # neighbours are alike, so the rows take less room
             yield pd.DataFrame({"doc_id": ids[doc[at]], "first_id": ids[doc[first[at]]], "word": word[at], "first_word": word[first[at]]})
 
     packs = rows.mapInPandas(pack, f"part int, ids array<{kind}>, counts binary, seeds binary, words binary")
@@ -183,6 +190,25 @@ def _repetitive(rows: np.ndarray, x: np.ndarray, y: np.ndarray, spans: list[tupl
     return found
 
 
+def _seams(known: np.ndarray, at: np.ndarray, length: np.ndarray, spans: list[tuple[int, int]], shortest: int, least_words: int) -> np.ndarray:
+    """Short matches worth aligning: within text that is known throughout for least_words, but that no chain explains.
+
+    A passage can consist of pieces that were each seen before in another
+    document. Then only the seeds across their seams lead to the document
+    that has the whole passage too.
+    """
+    if not len(known):
+        return np.zeros(0, np.int64)
+    edges = np.flatnonzero(np.diff(known, prepend=-2**40, append=2**62) > K)
+    heads, tails = known[edges[:-1]], known[edges[1:] - 1] + K
+    stretch = np.searchsorted(heads, at, "right") - 1
+    spans = sorted(spans)
+    starts = np.array([s for s, _ in spans], np.int64)
+    reach = np.maximum.accumulate(np.array([-1, *(e for _, e in spans)], np.int64))
+    explained = reach[np.searchsorted(starts, at, "right")] >= at + length
+    return np.flatnonzero((length < shortest) & (tails[stretch] - heads[stretch] >= least_words) & ~explained)
+
+
 def _chains(matches: DataFrame, kind: str, least_words: int) -> DataFrame:
     """Chains of matches with the last seed of each of their runs in both documents: doc_id, first_id, at, first_at, since, until.
 
@@ -202,6 +228,9 @@ def _chains(matches: DataFrame, kind: str, least_words: int) -> DataFrame:
             runs = group_cuts(doc, first, x - y, np.cumsum(step))
             begin, end = runs[:-1], runs[1:] - 1
             length = x[end] - x[begin] + K
+            document = group_cuts(doc)
+            base = np.repeat(np.arange(len(document) - 1) << 32, np.diff(document))
+            known = np.sort(base + x)
             out = []
             pairs = group_cuts(doc[begin], first[begin])
             low, high = (f.reduceat(v, pairs[:-1]) if len(begin) else v for f, v in ((np.minimum, x[begin]), (np.maximum, x[end] + K)))
@@ -213,9 +242,8 @@ def _chains(matches: DataFrame, kind: str, least_words: int) -> DataFrame:
                 if b - a > 1:
                     spans = [(begin[a + c[0]], end[a + c[-1]]) for c in links]
                     out += _repetitive(np.arange(begin[a], end[b - 1] + 1), x, y, spans, shortest)
-            document = group_cuts(doc)
-            base = np.repeat(np.arange(len(document) - 1) << 32, np.diff(document))
-            known = np.sort(base + x)
+            spans = [(base[c[0]] + s, base[c[0]] + e) for c, s, e in out if e - s >= least_words]
+            out += [(end[pairs[i]:pairs[i] + 1], low[i], high[i]) for i in _seams(known, base[begin[pairs[:-1]]] + low, high - low, spans, shortest, least_words)]
             edges = np.flatnonzero(np.diff(known, prepend=-2**40, append=2**62) > WIDEST_GAP)
             heads = known[edges[:-1]]
             for i, (c, s, e) in enumerate(out):
