@@ -103,7 +103,7 @@ def extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
 
 
 def _matches(rows: DataFrame, kind: str) -> DataFrame:
-    """Seeds that an earlier document has too, with their first occurrence: doc_id, first_id, word, first_word.
+    """Seeds that an earlier document has too, with their first occurrence: doc_id, first_id, word, and shift, by how many words it lies before.
 
     Seeds travel in packs, one for each block of texts and part of the hash
     range, which takes a fraction of the room of single rows.
@@ -154,10 +154,10 @@ def _matches(rows: DataFrame, kind: str) -> DataFrame:
             first = np.repeat(cuts[:-1], np.diff(cuts))
             at = np.flatnonzero(doc != doc[first])
             at = at[np.lexsort((word[at], doc[at]))]  # neighbours are alike, so the rows take less room
-            yield pd.DataFrame({"doc_id": ids[doc[at]], "first_id": ids[doc[first[at]]], "word": word[at], "first_word": word[first[at]]})
+            yield pd.DataFrame({"doc_id": ids[doc[at]], "first_id": ids[doc[first[at]]], "word": word[at], "shift": word[at] - word[first[at]]})
 
     packs = rows.mapInPandas(pack, f"part int, ids array<{kind}>, counts binary, seeds binary, words binary")
-    return packs.repartitionById(parts, "part").mapInPandas(match, f"doc_id {kind}, first_id {kind}, word int, first_word int")
+    return packs.repartitionById(parts, "part").mapInPandas(match, f"doc_id {kind}, first_id {kind}, word int, shift int")
 
 
 def _planes(numbers: np.ndarray, size: int) -> bytes:
@@ -222,7 +222,8 @@ def _chains(matches: DataFrame, kind: str, least_words: int) -> DataFrame:
     def chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, "doc_id"):
             doc, first = rows["doc_id"].to_numpy(), rows["first_id"].to_numpy()
-            x, y = rows["word"].to_numpy(np.int64), rows["first_word"].to_numpy(np.int64)
+            x = rows["word"].to_numpy(np.int64)
+            y = x - rows["shift"].to_numpy(np.int64)
             # Matches on one diagonal with little between them are one.
             step = np.diff(x, prepend=x[:1]) > K
             runs = group_cuts(doc, first, x - y, np.cumsum(step))
@@ -252,7 +253,7 @@ def _chains(matches: DataFrame, kind: str, least_words: int) -> DataFrame:
                 out[i] = c, low - base[c[0]], high - base[c[0]] + K
             yield pd.DataFrame([(doc[c[0]], first[c[0]], x[c], y[c], s, e) for c, s, e in out], columns=["doc_id", "first_id", "at", "first_at", "since", "until"])
 
-    dealt = matches.repartition("doc_id").sortWithinPartitions("doc_id", "first_id", F.expr("word - first_word"), "word")
+    dealt = matches.repartition("doc_id").sortWithinPartitions("doc_id", "first_id", "shift", "word")
     return dealt.mapInPandas(chains, f"doc_id {kind}, first_id {kind}, at array<int>, first_at array<int>, since int, until int")
 
 
