@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantline.plans import analytics as A
 from plantline.plans import features as X
+from plantline.plans import losses
 from plantline.plans.dimensions import METRIC_NAMES
 from plantline.plans.star import SENSOR_LOAD_END, SENSOR_LOAD_START, LoadedStar, Star
 from plantline.sources.tables import Sources
@@ -164,3 +165,14 @@ def sensor_daily_profile(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
                          machine_code=None, metric_name=None, warehouse=None) -> DataFrame:
     return A.sensor_daily_profile(
         sensor_history(spark, source_dir, as_of, lookback_days, machine_code, metric_name, warehouse))
+
+
+def explain_slippage(spark: SparkSession, source_dir: str, warehouse=None) -> DataFrame:
+    """Why batches run late: paused, held or slow, with the main reason."""
+    return losses.explain_slippage(star(spark, source_dir, warehouse).fact_production, Sources(spark, source_dir).batch_status_event)
+
+
+def find_unlogged_stops(spark: SparkSession, source_dir: str, start=SENSOR_LOAD_START, end=SENSOR_LOAD_END) -> DataFrame:
+    """Machine stops that telemetry shows, with the part that the downtime log misses."""
+    src = Sources(spark, source_dir)
+    return losses.find_unlogged_stops(src.sensor_points, src.machine, src.downtime_event, start, end)

@@ -74,11 +74,20 @@ def process_batch(spark: SparkSession, wh: Warehouse, dim_machine: DataFrame, la
 
 
 def backfill(spark: SparkSession, wh: Warehouse, dim_machine: DataFrame) -> None:
-    """Recompute every window queued by late readings."""
+    """Recompute the windows that late readings queued since the last backfill.
+
+    The newest micro-batch covered is noted after the windows are written,
+    so a backfill that stops in between starts over.
+    """
     if not wh.exists("stream_sensor_backfill"):
         return
-    touched = wh.read("stream_sensor_backfill").select(*KEYS).distinct()
-    _apply(spark, wh, touched, dim_machine)
+    done = wh.read("stream_sensor_backfilled").first()[0] if wh.exists("stream_sensor_backfilled") else -1
+    queue = wh.read("stream_sensor_backfill").filter(F.col("batch_id") > done)
+    newest = queue.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return
+    _apply(spark, wh, queue.select(*KEYS).distinct(), dim_machine)
+    wh.overwrite(spark.createDataFrame([(newest,)], "batch_id int"), "stream_sensor_backfilled")
 
 
 def run(spark: SparkSession, source_dir: str, wh: Warehouse, dim_machine: DataFrame,
