@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 _STEPS = 1 << 30
 
 
-def hash_share(key: Column, share: float, salt: int = 0) -> Column:
+def hash_share(key: Column, share: float | Column, salt: int = 0) -> Column:
     """True for about this share of keys, always the same ones."""
-    return F.pmod(F.xxhash64(F.lit(salt), key), F.lit(_STEPS)) < int(share * _STEPS)
+    return F.pmod(F.xxhash64(F.lit(salt), key), F.lit(_STEPS)) < F.floor(F.lit(share) * _STEPS)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int,

@@ -1,9 +1,9 @@
 """Language of a text from filters that hold the frequent n-grams of each language.
 
-One table of slots serves all languages: bit l of a slot belongs to
-language l. An n-gram sets its language's bit in a few slots; the AND of
-those slots is the set of all languages that contain the n-gram (and,
-rarely, others). A text goes to the language with the most of its n-grams,
+One table of slots serves 64 languages: bit l of a slot belongs to
+language l; more languages take more tables. An n-gram sets its language's
+bit in a few slots; the AND of those slots is the set of all languages that
+contain the n-gram (and, rarely, others). A text goes to the language with the most of its n-grams,
 after the expected number of false hits is taken off.
 """
 
@@ -53,28 +53,30 @@ def _places(codes: np.ndarray, slots: int) -> list[np.ndarray]:
 
 
 def build_filters(grams: dict[str, np.ndarray], slots: int = 1 << 18) -> LanguageFilters:
-    """Filters for the n-grams of each of at most 64 languages."""
+    """Filters for the n-grams of each language."""
     languages = sorted(grams)
-    if len(languages) > 64:
-        raise ValueError("a slot has 64 bits, one for each language")
-    table = np.zeros(slots, np.uint64)
-    for bit, language in enumerate(languages):
+    tables = np.zeros((-(-len(languages) // 64), slots), np.uint64)
+    full = np.zeros(len(languages))
+    for i, language in enumerate(languages):
+        own, bit = tables[i // 64], np.uint64(1 << i % 64)
         for place in _places(grams[language], slots):
-            table[np.unique(place)] |= np.uint64(1 << bit)
-    full = np.array([((table >> np.uint64(b)) & np.uint64(1)).mean() for b in range(len(languages))])
-    return LanguageFilters(languages, table, full ** HASHES)
+            own[np.unique(place)] |= bit
+        full[i] = (own & bit != 0).mean()
+    return LanguageFilters(languages, tables, full ** HASHES)
 
 
-def fit_languages(docs: DataFrame, most: int = 8_000, least_share: float = 0.02,
+def fit_languages(docs: DataFrame, most: int = 2_000, least_share: float = 0.02,
                   lang_col: str = "lang", text_col: str = "text", id_col: str = "doc_id") -> LanguageFilters:
     """Filters from the n-grams found in at least least_share of a language's documents.
 
-    At most about `most` documents with text and language are read.
+    About `most` documents with text are read of each language, or all of
+    them where it has fewer. So a rare language is learned as well beside
+    large ones as alone.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     known = known.where("text is not null and lang is not null")
-    share = min(1.0, most / max(1, known.count()))
-    sample = known.where(hash_share(F.col("id"), share))
+    shares = known.groupBy("lang").agg(F.least(F.lit(1.0), most / F.count("*")).alias("share"))
+    sample = known.join(F.broadcast(shares), "lang").where(hash_share(F.col("id"), F.col("share"))).select("text", "lang")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,12 +102,13 @@ def score_texts(filters: LanguageFilters, texts: list[str | None]) -> tuple[list
     lower = [t.lower().encode("utf-8", "replace") if t else b"" for t in texts]
     for a, b in blocks(lower):
         codes, owner = _codes(lower[a:b])
-        found = np.full(len(codes), 2**64 - 1, np.uint64)
-        for place in _places(codes, len(filters.slots)):
-            found &= filters.slots[place]
+        found = np.full((len(filters.slots), len(codes)), 2**64 - 1, np.uint64)
+        for place in _places(codes, filters.slots.shape[1]):
+            for known, table in zip(found, filters.slots):
+                known &= table[place]
         total = np.bincount(owner, minlength=b - a)
-        hits = np.stack([np.bincount(owner, (found >> np.uint64(bit)) & np.uint64(1), b - a)
-                         for bit in range(len(filters.languages))], 1) if filters.languages else np.zeros((b - a, 1))
+        hits = np.stack([np.bincount(owner, (found[i // 64] >> np.uint64(i % 64)) & np.uint64(1), b - a)
+                         for i in range(len(filters.languages))], 1) if filters.languages else np.zeros((b - a, 1))
         rate = filters.false_rate if filters.languages else np.zeros(1)
         real = np.maximum(0, (hits - total[:, None] * rate) / (1 - rate))
         top, whole = real.argmax(1), real.sum(1)
