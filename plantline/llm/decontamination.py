@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantline.llm.batches import keep_rows
+from plantline.llm.storage import stored
 from plantline.llm.words import Words, blocks, encode, hash_words, shingle_hashes
 
 SHINGLE = 5
@@ -31,15 +32,22 @@ def _spaced(text: bytes) -> bytes:
     return b" ".join([b"", *text.lower().split(), b""])
 
 
+def _is_item(n_words: int, spaced: bytes) -> bool:
+    return n_words > 1 or n_words == 1 and len(spaced) - 2 >= LEAST_BYTES
+
+
 class ItemIndex:
     """Items of a benchmark, ready to be found in texts.
 
     An item of fewer than five words, such as a question in a script without
-    spaces, must be in a text exactly. Below LEAST_BYTES it is left out:
-    chance holds it.
+    spaces, must be in a text exactly. A single word below LEAST_BYTES is
+    left out: any text may hold it.
+
+    Where the items are a part of a benchmark, `held` tells how many items of
+    the whole have a shingle, if more than one, and `total` how many there are.
     """
 
-    def __init__(self, ids: list, texts: list[str | None]) -> None:
+    def __init__(self, ids: list, texts: list[str | None], held: dict[int, int] | None = None, total: int | None = None) -> None:
         self.ids, self.shingles, self.lengths = [], [], []
         self.short: list[tuple[int, bytes]] = []
         data = [encode(t).translate(_PLAIN) for t in texts]
@@ -47,7 +55,7 @@ class ItemIndex:
         grams, owners, offsets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
             own, text = len(self.ids), _spaced(data[i])
-            if b - a < SHINGLE and len(text) - 2 < LEAST_BYTES:
+            if not _is_item(b - a, text):
                 continue
             self.ids.append(ids[i])
             self.lengths.append(int(b - a))
@@ -62,9 +70,10 @@ class ItemIndex:
         grams = np.concatenate(grams)
         order = np.argsort(grams, kind="stable")
         self.grams, self.owners, self.offsets = grams[order], np.concatenate(owners)[order], np.concatenate(offsets)[order]
-        self.rarest = float(np.log1p(len(self.ids)))
-        held = Counter(g for own in self.shingles for g in own)
-        self.weights = {g: float(np.log1p(len(self.ids) / n)) for g, n in held.items()}
+        total = len(self.ids) if total is None else total
+        held = Counter(g for own in self.shingles for g in own) if held is None else held
+        self.rarest = float(np.log1p(total))
+        self.weights = {g: float(np.log1p(total / held.get(g, 1))) for own in self.shingles for g in own}
         self.gram_weights = np.array([self.weights[g] for g in self.grams.tolist()])
         self.item_weights = np.array([sum(self.weights[g] for g in own) for own in self.shingles])
         self.mask = np.uint64((1 << max(16, (8 * len(grams)).bit_length())) - 1)
@@ -72,10 +81,12 @@ class ItemIndex:
         self.known[self.grams & self.mask] = True
 
     def similarity(self, own: int, passage: np.ndarray) -> float:
-        """Weight of the shingles in both over those in either; a shingle weighs less the more items hold it."""
+        """Weight of the shingles in both over those in either.
+
+        A shingle of the item weighs less the more items hold it; what only the passage has weighs most.
+        """
         here, item = set(shingle_hashes(passage, SHINGLE).tolist()), self.shingles[own]
-        weight = lambda grams: sum(self.weights.get(g, self.rarest) for g in grams)
-        return weight(here & item) / weight(here | item)
+        return sum(self.weights[g] for g in here & item) / (self.item_weights[own] + self.rarest * len(here - item))
 
     def _places(self, words: Words, least: float) -> Iterator[tuple[int, int, int]]:
         """(text, item, start) of each passage that shares a shingle with an item, in texts that share enough for `least`."""
@@ -114,14 +125,39 @@ class ItemIndex:
                 yield a + text, own, start, alike
 
 
+def _shared_shingles(rows: DataFrame) -> DataFrame:
+    """Shingles that several items hold: gram, n, and the blocks they are in. The row without gram counts all items."""
+    def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            data = [encode(t).translate(_PLAIN) for t in batch["text"]]
+            words = hash_words(data)
+            for text, block, a, b in zip(data, batch["block"], words.first[:-1], words.first[1:]):
+                if _is_item(b - a, _spaced(text)):
+                    grams = np.unique(shingle_hashes(words.hashes[a:b], SHINGLE)).view(np.int64)
+                    yield pd.DataFrame({"block": block, "gram": pd.array([None, *grams.tolist()], "Int64")})
+
+    grams = rows.select("text", "block").mapInPandas(distinct, "block int, gram long")
+    return stored(grams.groupBy("gram").agg(F.count("*").alias("n"), F.collect_set("block").alias("blocks")).where("n > 1 OR gram IS NULL"))
+
+
 def item_blocks(items: DataFrame, id_col: str, text_col: str, most_bytes: int = 8_000_000) -> Iterator[ItemIndex]:
-    """The benchmark in blocks of about most_bytes of text, each small enough to send to every executor."""
+    """The benchmark in blocks of about most_bytes of text, each small enough to send to every executor.
+
+    Shingles are weighed over the whole benchmark, so the blocks don't change what is found.
+    """
     rows = items.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = -(-size // most_bytes)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(max(1, n))).cast("int"))
+    shared = _shared_shingles(rows) if n > 1 else None
     for i in range(n):
-        block = rows.where(F.pmod(F.xxhash64("text"), F.lit(n)) == i).orderBy("id", "text").toPandas()
-        yield ItemIndex(block["id"].tolist(), block["text"].tolist())
+        block = rows.where(F.col("block") == i).orderBy("id", "text").toPandas()
+        held = total = None
+        if shared is not None:
+            own = shared.where(F.array_contains("blocks", i) & F.col("gram").isNotNull()).select("gram", "n").toPandas()
+            held = dict(zip(own["gram"].to_numpy(np.int64).view(np.uint64).tolist(), own["n"].tolist()))
+            total = shared.where("gram IS NULL").select(F.sum("n")).first()[0] or 0
+        yield ItemIndex(block["id"].tolist(), block["text"].tolist(), held, total)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
