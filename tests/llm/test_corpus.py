@@ -294,6 +294,23 @@ def test_long_texts_that_share_half_are_no_candidates():
     assert found == {(4 * i, len(sets) + i) for i in range(len(near))}
 
 
+def test_unrelated_short_texts_share_no_signature():
+    rng = np.random.default_rng(12)
+    for least in (0.8, 0.9):
+        width = ngram_join.signature_width(least)
+        signatures = np.concatenate([ngram_join.describe(np.unique(rng.integers(0, 2**64, size, np.uint64)), width)[0] for size in range(1, 60) for _ in range(5)])
+        assert len(np.unique(signatures)) == len(signatures)
+
+
+def test_few_pairs_just_below_the_limit_are_candidates():
+    rng = np.random.default_rng(13)
+    shared = rng.integers(0, 2**64, 127, np.uint64)  # 127 of 167 n-grams: a similarity of 0.76
+    sets = [np.unique(np.concatenate([shared, rng.integers(0, 2**64, 20, np.uint64)])) for _ in range(100)]
+    sketches = [ngram_join.describe(s, 2)[1] for s in sets]
+    found = list(ngram_join.candidate_pairs(np.array([len(s) for s in sets]), sketches, np.arange(100), 0.8, False))
+    assert len(found) < 0.05 * 100 * 99 / 2
+
+
 def test_passages_of_known_pieces_are_found(spark):
     a, b = prose(9000, 30), prose(9001, 30)
     texts = [f"{a} {prose(9002, 40)}", f"{prose(9003, 40)} {b}", f"{prose(9004, 40)} {a} {b}", f"{a} {b} {prose(9005, 40)}"]
