@@ -38,3 +38,10 @@ def test_equals_a_plain_version(spark):
         want += [(machine, a, b, b == END) for a, b in zip(times, times[1:]) if b - a >= dt.timedelta(minutes=15)]
     want.sort(key=lambda g: (g[1] - g[2], g[0], g[1]))
     assert [(m, a, b, is_open) for m, a, b, _, is_open in gaps(spark, readings)] == want
+
+
+def test_names_are_looked_up_after_readings_are_reduced(spark):
+    points = spark.createDataFrame([(START, "line_telemetry", "A", "temperature_c", 1.0)], POINT)
+    machines, metrics = (spark.createDataFrame([("A",)], f"{c} string") for c in ("machine_code", "metric_name"))
+    plan = sensor_gaps(points, machines, metrics, "2026-04-26", 2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Join LeftSemi")]
