@@ -20,7 +20,8 @@ def daily_stretches(readings: DataFrame, series: list[str]) -> DataFrame:
     times of the neighbouring readings, NULL where they lie in another day.
     """
     day = [*series, "day"]
-    moments = (readings.select(*series, F.to_date("ts").alias("day"), "ts", "value", "met").repartition(*day)
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    moments = (readings.select(*series, F.to_date("ts").alias("day"), "ts", "value", "met").repartition(tasks, *day)
                .groupBy(*day, "ts").agg(F.max("value").alias("value"), F.max("met").alias("met")))
     in_order = Window.partitionBy(*day).orderBy("ts")
     turns = moments.select("*", F.lag("ts").over(in_order).alias("before"), F.lead("ts").over(in_order).alias("after"),

@@ -23,6 +23,11 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, max_files: int
     return reader.option("pathGlobFilter", name).option("recursiveFileLookup", "false").parquet(source_dir.rstrip("/"))
 
 
+def dealt_by_time(rows: DataFrame, day: str) -> DataFrame:
+    """Rows to write by ``day``: each task gets a range of times, so few files come of a day, and a busy day is shared among tasks."""
+    return rows.repartitionByRange(day, "ts")
+
+
 def run_available(query_builder, checkpoint: str):
     """Run a stream over everything available now, then stop. Restarting
     from the same checkpoint resumes after the last committed batch."""

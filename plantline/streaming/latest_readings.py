@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plantline.operators.sensors import latest_readings, line_points
 from plantline.sources.warehouse import Warehouse, with_part
-from plantline.streaming.common import read_stream, run_available
+from plantline.streaming.common import dealt_by_time, read_stream, run_available
 
 SERIES = ["machine_code", "metric_name"]
 LANDING = "landing_readings"
@@ -30,7 +30,7 @@ def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
         landed = wh.read(LANDING).filter(F.col("land_date").isin(dates) & (F.col("batch_id") < batch_id))
         new = new.join(landed, [*SERIES, "ts", "value", "land_date"], "left_anti")
     new = wh.materialize(new, LANDING)
-    (new.withColumn("batch_id", F.lit(batch_id)).repartition("land_date").write.mode("overwrite")
+    (dealt_by_time(new.withColumn("batch_id", F.lit(batch_id)), "land_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("land_date", "batch_id").parquet(wh.path(LANDING)))
     rows = latest_readings(new).withColumn("n_before", F.lit(0).cast("bigint"))
     if wh.exists(STATE):

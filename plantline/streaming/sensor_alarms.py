@@ -17,7 +17,7 @@ from plantline.operators.runs import daily_stretches, join_stretches
 from plantline.operators.sensors import line_points
 from plantline.sources.tables import read_window
 from plantline.sources.warehouse import Warehouse, with_part
-from plantline.streaming.common import read_stream, run_available
+from plantline.streaming.common import dealt_by_time, read_stream, run_available
 
 SERIES = ["machine_code", "metric_name"]
 LANDING = "landing_alarm_readings"
@@ -26,10 +26,14 @@ ALARMS = "sensor_alarms"
 
 
 def readings_with_limit(points: DataFrame, dim_machine: DataFrame, dim_metric: DataFrame, start) -> DataFrame:
-    """Readings of known machines and of metrics with a critical threshold, with ``met`` true above it."""
+    """Readings of known machines and of metrics with a critical threshold, with ``met`` true above it.
+
+    Both dimensions are sent to the readings: a few metrics share them all, so
+    dealing readings by name would fill single tasks.
+    """
     limits = dim_metric.filter("critical_threshold IS NOT NULL").select("metric_name", F.col("critical_threshold").cast("double").alias("most"))
     return (read_window(line_points(points), "ts", start).filter(~F.isnan("value"))
-            .join(dim_machine.select("machine_code"), "machine_code", "left_semi").join(limits, "metric_name")
+            .join(F.broadcast(dim_machine.select("machine_code")), "machine_code", "left_semi").join(F.broadcast(limits), "metric_name")
             .select(*SERIES, "ts", "value", (F.col("value") > F.col("most")).alias("met")))
 
 
@@ -39,7 +43,7 @@ def alarms_of(stretches: DataFrame) -> DataFrame:
 
 def process_batch(wh: Warehouse, dim_machine: DataFrame, dim_metric: DataFrame, start, batch: DataFrame, batch_id: int) -> None:
     fresh = readings_with_limit(batch, dim_machine, dim_metric, start).withColumns({"day": F.to_date("ts"), "batch_id": F.lit(batch_id)})
-    (fresh.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (dealt_by_time(fresh, "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "batch_id").parquet(wh.path(LANDING)))
     if not wh.exists(LANDING):
         return

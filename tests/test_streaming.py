@@ -126,3 +126,13 @@ def test_late_windows_are_recomputed_once(spark, sf001, monkeypatch):
     monkeypatch.setattr(sensor_windows, "_apply", lambda *args: touched.append(args))
     sensor_windows.backfill(spark, wh, None)
     assert wh.read("stream_sensor_backfill").count() > 0 and not touched
+
+
+def test_readings_meet_their_limits_without_a_shuffle_by_name(spark):
+    points = spark.createDataFrame([(dt.datetime(2026, 4, 1), "line_telemetry", "M", "temperature_c", 99.0)],
+                                   "ts timestamp_ntz, measurement string, machine_code string, metric_name string, value double")
+    machines = spark.createDataFrame([("M",)], "machine_code string")
+    metrics = spark.createDataFrame([("temperature_c", 80)], "metric_name string, critical_threshold int")
+    rows = sensor_alarms.readings_with_limit(points, machines, metrics, "2026-03-01")
+    assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert [r.met for r in rows.collect()] == [True]
