@@ -276,6 +276,15 @@ def test_shared_lines_reject_depleted_documents(spark):
     assert kept == {i for i in range(60) if i % 2}
 
 
+def test_shared_lines_are_taken_out_and_the_rest_is_judged(spark):
+    menu = prose(71, 15)
+    rows = [(i, f"{prose(i, 12)}\n{menu.upper()} \n\n{prose(i + 100, 12 if i % 2 else 5)}", "en", "a") for i in range(60)]
+    found = {r.doc_id: r for r in apply_rules(table(spark, rows + [(99, prose(99, 40), "en", "a")]), least_docs=20).collect()}
+    assert all(found[i].rest == text.replace(f"{menu.upper()} \n", "") for i, text, _, _ in rows)
+    assert not any(r.base_failed for r in found.values()) and found[99].rest is None
+    assert {i for i, r in found.items() if r.kept} == {i for i in range(60) if i % 2} | {99}
+
+
 def test_license_notices(spark, odd):
     rows = [(70, "text\nReleased under the MIT license\nmore", "en", "a"), (71, "Licensed under CC BY-NC 4.0.", "en", "a"),
             (72, "Released from the old mine in May.", "en", "a"), (73, "x\n\nThis work is licensed under the\nGNU General Public License, version 3.\n\ny", "en", "a")]
