@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantline.operators.lookup import shuffled
 from plantline.sources.tables import Sources
 from plantline.sources.warehouse import Warehouse
 from plantline.streaming.common import read_stream, run_available
@@ -23,13 +24,13 @@ def _reload_orders(spark, src: Sources, wh: Warehouse, order_ids: DataFrame) ->
     if order_ids.limit(1).count() == 0:
         return
     prod = W.load_production(spark, src, wh, order_ids)
-    reloaded = prod.join(order_ids.select(F.col("order_id").alias("order_src_id")).distinct(),
+    reloaded = prod.join(shuffled(order_ids.select(F.col("order_id").alias("order_src_id")).distinct()),
                          "order_src_id", "left_semi")
     empty_qc = src.qc_record.limit(0)
     quality = W.load_quality(spark, src, wh, empty_qc, reloaded)
     _reload_defects(spark, src, wh, quality.join(
-        src.qc_record.join(reloaded.select(F.col("batch_src_id").alias("batch_id")), "batch_id", "left_semi")
-        .select(F.col("qc_id").alias("qc_src_id")), "qc_src_id", "left_semi"))
+        shuffled(src.qc_record.join(shuffled(reloaded.select(F.col("batch_src_id").alias("batch_id"))), "batch_id", "left_semi")
+                 .select(F.col("qc_id").alias("qc_src_id"))), "qc_src_id", "left_semi"))
 
 
 def _reload_defects(spark, src: Sources, wh: Warehouse, loaded_quality: DataFrame) -> None:
@@ -42,7 +43,7 @@ def on_batches(spark, src, wh, batch: DataFrame, batch_id: int) -> None:
 
 
 def on_events(spark, src, wh, batch: DataFrame, batch_id: int) -> None:
-    orders = src.production_batch.join(batch.select("batch_id").distinct(), "batch_id", "left_semi")
+    orders = src.production_batch.join(shuffled(batch.select("batch_id").distinct()), "batch_id", "left_semi")
     _reload_orders(spark, src, wh, orders.select("order_id").distinct())
 
 
@@ -53,14 +54,14 @@ def on_inspections(spark, src, wh, batch: DataFrame, batch_id: int) -> None:
     empty = spark.createDataFrame([], "batch_src_id bigint")
     quality = W.load_quality(spark, src, wh, batch.select(*src.qc_record.columns), empty)
     touched = batch.select(F.col("qc_id").alias("qc_src_id")).distinct()
-    _reload_defects(spark, src, wh, quality.join(touched, "qc_src_id", "left_semi"))
+    _reload_defects(spark, src, wh, quality.join(shuffled(touched), "qc_src_id", "left_semi"))
 
 
 def on_defects(spark, src, wh, batch: DataFrame, batch_id: int) -> None:
     if batch.limit(1).count() == 0 or not wh.exists("fact_quality"):
         return
     touched = batch.select(F.col("qc_id").alias("qc_src_id")).distinct()
-    _reload_defects(spark, src, wh, wh.read("fact_quality").join(touched, "qc_src_id", "left_semi"))
+    _reload_defects(spark, src, wh, wh.read("fact_quality").join(shuffled(touched), "qc_src_id", "left_semi"))
 
 
 def on_downtime(spark, src, wh, batch: DataFrame, batch_id: int) -> None:

@@ -4,6 +4,8 @@ import uuid
 
 from plantline.jobs import analytics as A
 from plantline.jobs import warehouse as W
+from plantline.plans import facts as P
+from plantline.sources.tables import Sources
 from plantline.sources.warehouse import Warehouse, shared_work_dir
 
 
@@ -24,6 +26,14 @@ def test_interval_analytics_avoid_nested_loops(spark, sf001):
         assert "NestedLoop" not in p and "Cartesian" not in p
 
 
+def test_growing_tables_are_not_broadcast(spark, sf001):
+    src = Sources(spark, sf001)
+    orders = P.batches_of_orders(src.production_batch, src.batch_status_event, src.production_order, src.production_order)
+    staged = P.extract_production_batches(src.production_batch, src.batch_status_event, src.production_order, "2026-03-01", "2026-06-01")
+    for df in (orders, staged, W.planned_batch_windows(spark, sf001), W.pending_inspections(spark, sf001)):
+        assert "Broadcast" not in plan(df)
+
+
 def test_period_filter_prunes_fact_partitions(spark, sf001):
     wh = Warehouse(spark, f"{shared_work_dir(spark)}/plans-{uuid.uuid4().hex[:8]}")
     W.load_fact_production(spark, sf001, warehouse=wh)
