@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from plantline.llm import ngram_join, substring_dedup
+from plantline.llm import line_rules, ngram_join, substring_dedup
 from plantline.llm.components import connected_components
 from plantline.llm.decontamination import drop_leaks, find_leaks, item_blocks
 from plantline.llm.language_id import fit_languages, identify_languages
@@ -285,6 +285,18 @@ def test_shared_lines_are_taken_out_and_the_rest_is_judged(spark):
     assert {i for i, r in found.items() if r.kept} == {i for i in range(60) if i % 2} | {99}
 
 
+def test_rules_judge_texts_where_they_are_read(spark, monkeypatch):
+    menu = prose(72, 15)
+    docs = table(spark, [(i, f"{menu}\n{prose(i, 30)}", "en", "a" if i % 2 else None) for i in range(60)])
+    joins = lambda df: re.findall(r"(\w+Join) .*LeftOuter", df._jdf.queryExecution().executedPlan().toString())
+    sent = apply_rules(docs)
+    assert joins(sent) == ["BroadcastHashJoin"]
+    monkeypatch.setattr(line_rules, "SENT_LINES", 0)
+    dealt = apply_rules(docs)
+    assert joins(dealt) == ["SortMergeJoin"] and sorted(dealt.collect()) == sorted(sent.collect())
+    assert sent.where("rest IS NOT NULL AND kept").count() == 60
+
+
 def test_license_notices(spark, odd):
     rows = [(70, "text\nReleased under the MIT license\nmore", "en", "a"), (71, "Licensed under CC BY-NC 4.0.", "en", "a"),
             (72, "Released from the old mine in May.", "en", "a"), (73, "x\n\nThis work is licensed under the\nGNU General Public License, version 3.\n\ny", "en", "a")]
