@@ -5,6 +5,7 @@ import uuid
 from plantline.jobs import analytics as A
 from plantline.jobs import warehouse as W
 from plantline.plans import facts as P
+from plantline.plans.features import sensor_features
 from plantline.sources.tables import Sources
 from plantline.sources.warehouse import Warehouse, shared_work_dir
 
@@ -26,6 +27,20 @@ def test_interval_analytics_avoid_nested_loops(spark, sf001):
         assert "NestedLoop" not in p and "Cartesian" not in p
 
 
+def test_slots_of_runs_are_not_shuffled(spark):
+    runs = spark.range(1, 3).selectExpr("id AS prod_id", "TIMESTAMP_NTZ '2026-03-02 00:00:00' AS start_time", "TIMESTAMP_NTZ '2026-03-02 01:00:00' AS end_time")
+    windows = spark.sql("""SELECT 'voltage_v' AS metric_name, w AS window_start, CAST(v AS DECIMAL(12,4)) AS avg_value, CAST(v + 1 AS DECIMAL(12,4)) AS max_value,
+        CAST(v - 1 AS DECIMAL(12,4)) AS min_value FROM VALUES (TIMESTAMP_NTZ '2026-03-02 00:15:00', 3), (TIMESTAMP_NTZ '2026-03-02 00:45:00', 5) AS t(w, v)""")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = sensor_features(runs, windows)
+        assert "SortMergeJoin" not in plan(found)
+        assert [(r.voltage_avg, r.voltage_min, r.voltage_max, r.temp_avg) for r in found.collect()] == [(4.0, 2.0, 6.0, None)] * 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_growing_tables_are_not_broadcast(spark, sf001):
     src = Sources(spark, sf001)
     orders = P.batches_of_orders(src.production_batch, src.batch_status_event, src.production_order, src.production_order)
